@@ -10,16 +10,17 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from souk.functions.columns import col, norm_space
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfc(s: pd.Series) -> pd.Series:
     return s.str.normalize("NFC")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfkc(s: pd.Series) -> pd.Series:
     return s.str.normalize("NFKC")
 
@@ -39,5 +40,5 @@ def words(c: str | Column) -> Column:
 
 
 # Personal data patterns: an email address and a '+'-prefixed phone number.
-EMAIL_PATTERN = r"[A-Za-z0-9._%+\-]+@(?:[A-Za-z0-9\-]+\.)+[A-Za-z]{2,}"
+EMAIL_PATTERN = r"[\p{L}\p{M}\p{Nd}._%+\-]+@(?:[\p{L}\p{M}\p{Nd}\-]+\.)+\p{L}{2,}"
 PHONE_PATTERN = r"\+(?:[ \-]*[0-9]){8,15}(?![ \-]*[0-9])"
