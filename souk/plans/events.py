@@ -198,7 +198,7 @@ def last_view_before_purchase_job(spark: SparkSession, root: str) -> DataFrame:
 LAST_VIEW_BEFORE_PURCHASE_SQL = "WITH " + CLEAN_EVENTS + """,
 pu AS (SELECT * FROM clean WHERE event_type = 'purchase'),
 v AS (SELECT * FROM clean WHERE event_type = 'product_view'),
-m AS (SELECT pu.event_id, arg_max(v.product_id, (v.event_time, v.event_id)) AS product_id,
+m AS (SELECT pu.event_id, arg_max_null(v.product_id, (v.event_time, v.event_id)) AS product_id,
              max(v.event_time) AS vt
       FROM pu JOIN v ON v.device_id = pu.device_id AND v.event_time < pu.event_time GROUP BY 1)
 SELECT pu.event_id, pu.device_id, pu.event_time, pu.purchase_id, m.product_id AS last_viewed_product,
