@@ -17,25 +17,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from souk.session import shared_dir
+
 BANDS = 16
 ROWS = 5
 
 
-def _seeded_hash(seed: int):
-    return lambda h: F.xxhash64(h, F.lit(seed))
-
+def minhash_signatures(sets: DataFrame, key: str, items: str, n: int) -> DataFrame:
+    """(key, m0 .. m{n-1}): n MinHash values per set (hash i = xxhash64 seeded by i).
 
-def minhash_signature(items: F.Column, n: int) -> F.Column:
-    """n MinHash values of a non-empty array of strings (hash function i = xxhash64 seeded by i)."""
-    base = F.transform(items, lambda x: F.xxhash64(x))
-    return F.array(*[F.array_min(F.transform(base, _seeded_hash(seed))) for seed in range(n)])
+    Items are exploded to rows and each MinHash is a plain ``min`` aggregate,
+    so the work runs in generated code and is combined map-side.
+    """
+    ex = sets.select(key, F.explode(items).alias("__it")).withColumn("__h", F.xxhash64("__it"))
+    return ex.groupBy(key).agg(*[F.min(F.xxhash64("__h", F.lit(seed))).alias(f"m{seed}")
+                                 for seed in range(n)])
 
 
 def similar_pairs(df: DataFrame, id_col: str, items_col: str, threshold: float,
                   bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Pairs (a < b) of ids whose item sets have Jaccard similarity >= ``threshold``."""
+    shared_dir(df.sparkSession)
     sets = df.select(F.col(id_col).alias("id"), F.array_sort(F.array_distinct(items_col)).alias("items"))
-    sets = sets.withColumn("key", F.sha2(F.array_join("items", "\u0001"), 256))
+    # Sets feed five later steps; materialize them once in the shared checkpoint folder
+    # instead of recomputing the text normalization upstream for each.
+    sets = sets.withColumn("key", F.sha2(F.array_join("items", "\u0001"), 256)).checkpoint()
     reps = sets.groupBy("key").agg(F.min("id").alias("rep"))
     members = sets.select("id", "key").join(reps, "key")
 
@@ -45,9 +51,10 @@ def similar_pairs(df: DataFrame, id_col: str, items_col: str, threshold: float,
                            F.lit(1.0).alias("similarity")))
 
     distinct_sets = sets.join(reps, "key").filter(F.col("id") == F.col("rep")).select("rep", "items")
-    sig = distinct_sets.withColumn("sig", minhash_signature(F.col("items"), bands * rows))
+    sig = minhash_signatures(distinct_sets, "rep", "items", bands * rows)
     banded = sig.select("rep", F.posexplode(F.array(*[
-        F.xxhash64(F.slice("sig", b * rows + 1, rows)) for b in range(bands)])).alias("band", "bucket"))
+        F.xxhash64(*[F.col(f"m{b * rows + j}") for j in range(rows)]) for b in range(bands)]))
+        .alias("band", "bucket"))
     cand = (banded.alias("x").join(banded.alias("y"), ["band", "bucket"])
                   .filter(F.col("x.rep") < F.col("y.rep"))
                   .select(F.col("x.rep").alias("ra"), F.col("y.rep").alias("rb")).distinct())
