@@ -258,7 +258,8 @@ def repeated_strings(rows: DataFrame, length: int, largest_group: int = 5000) ->
     """
     shared_dir(rows.sparkSession)
     with scratch_table(_run_rows(rows, length)) as all_runs:
-        again = all_runs.groupBy("digit").count().filter("count > 1").select("digit")
+        # Stored first, so that the join can split a digit that very many runs have.
+        again = all_runs.groupBy("digit").count().filter("count > 1").select("digit").checkpoint()
         some = all_runs.join(again, "digit", "left_semi").checkpoint()
     kinds = some.groupBy("digit", "whole").agg(
         F.count("*").alias("times"), F.min(F.struct("id", "text_hash", "first", "last")).alias("one")).checkpoint()
