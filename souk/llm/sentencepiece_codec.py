@@ -24,7 +24,7 @@ from souk.llm.texts import map_texts, read, tokenizer_file
 SPACE = "▁"  # how the library writes a space
 
 #: Words whose ids a task keeps; the store starts anew once it is full.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 300_000
 LONGEST_KEPT = 48
 
 

@@ -27,7 +27,8 @@ from tokenizers import Tokenizer
 from souk.llm.texts import read, slices, tokenizer_file
 from souk.session import shared_dir
 
-KEPT_WORDS = 500_000  # whose ids a task keeps
+KEPT_WORDS = 400_000  # whose ids a task keeps
+TOGETHER = 500  # new words that are encoded as one text
 BLOCK_BYTES = 1 << 20  # compressed bytes after which a block ends
 BLOCKS = ("part int, block int, dictionary_hash string, tokens_before long, n_tokens long, first_id long, last_id long, "
           "doc_ids array<long>, ends array<int>, lengths array<int>, frames binary")
@@ -45,6 +46,9 @@ class WordIds(dict):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark has a process for each core
         self.tokenizer = Tokenizer.from_file(file)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        names = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(names.values()) + 1, bool)
+        self.ends_word[[i for name, i in names.items() if name.endswith("</w>")]] = True
         self[""] = b""
 
     def learn(self, words: set[str]) -> None:
@@ -52,12 +56,23 @@ class WordIds(dict):
         for word in words:
             stem = word.rstrip(".,;:!?")
             parts[word] = (stem, word[len(stem):]) if stem.isalpha() and max(stem) < LATIN else (word, "")
+        stems = list({stem for word, (stem, _) in parts.items() if stem.isalpha() and max(stem) < LATIN} - self.keys())
+        for at in range(0, len(stems), TOGETHER):
+            self._learn_letters(stems[at:at + TOGETHER])
         new = list({p for pair in parts.values() for p in pair} - self.keys())
         for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self[part] = np.array(found.ids, "<u4").tobytes()
         for word, (stem, end) in parts.items():
             self[word] = self[stem] + self[end]
 
+    def _learn_letters(self, stems: list[str]) -> None:
+        """Encode words of letters as one text, which is faster, and part their ids where a word ends."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(stems)], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) == len(stems):
+            for stem, a, b in zip(stems, [0, *ends[:-1].tolist()], ends.tolist()):
+                self[stem] = ids[a:b].tobytes()
+
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         if len(self) > KEPT_WORDS:
             self.clear()
