@@ -16,7 +16,7 @@ from souk.functions.columns import (KNOWN_EVENT_TYPES, REVENUE_STATUSES, conform
                                     norm_event_type, utc_date)
 from souk.operators.dedup import first_per_key
 from souk.plans.base import current_purchases, purchase_lines
-from souk.session import output_dir, use_utc
+from souk.session import output_dir, shared_dir, use_utc
 from souk.sources.tables import read_table
 
 CLEAN_EVENT_COLUMNS = ("event_id bigint, event_time timestamp, received_at timestamp, "
@@ -97,7 +97,7 @@ def events_batch_ingest(spark: SparkSession, raw_root: str, table: str, quaranti
     """Validate raw site events, write the clean table by event_date and quarantine bad rows."""
     use_utc(spark)
     clean, rejected = split_events(read_table(spark, raw_root, "site_events"))
-    clean.write.mode("overwrite").partitionBy("event_date").parquet(table)
+    clean.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(table)
     rejected.write.mode("overwrite").parquet(quarantine)
     return read_clean_events(spark, table)
 
@@ -118,7 +118,7 @@ def events_partitioned_export(spark: SparkSession, raw_root: str, folder: str) -
     """Write clean events in folders by event_date and market_id; count them read back."""
     use_utc(spark)
     clean, _ = split_events(read_table(spark, raw_root, "site_events"))
-    clean.write.mode("overwrite").partitionBy("event_date", "market_id").parquet(folder)
+    clean.hint("rebalance", "event_date", "market_id").write.mode("overwrite").partitionBy("event_date", "market_id").parquet(folder)
     back = spark.read.option("basePath", folder).parquet(folder)
     out = back.groupBy("event_date", "market_id", "event_type").agg(F.count("*").alias("n_events"))
     return conform(out, "event_date date, market_id int, event_type string, n_events bigint")
@@ -154,35 +154,45 @@ FROM c GROUP BY 1, 2, 3
 
 # ---------------------------------------------------------------- compaction
 
-POINTER = "_current"
-
-
 def current_version(spark: SparkSession, table: str) -> str | None:
-    text = read_text(spark, f"{table}/{POINTER}")
-    return text.strip() if text else None
+    """The newest version that was written whole; Spark marks it when its last task is done."""
+    fs, p = _fs(spark, table)
+    if not fs.exists(p):
+        return None
+    names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+    return max((n for n in names if n.startswith("v") and exists(spark, f"{table}/{n}/_SUCCESS")), default=None)
 
 
 def read_versioned(spark: SparkSession, table: str) -> DataFrame:
-    """The table version the pointer names; a new version becomes visible all at once."""
+    """The newest whole version; a version becomes visible all at once."""
     return spark.read.parquet(f"{table}/{current_version(spark, table)}")
 
 
-def publish_version(spark: SparkSession, table: str, df: DataFrame, partition: str) -> str:
+def publish_version(spark: SparkSession, table: str, df: DataFrame, partition: str | None = None) -> str:
+    """Write ``df`` beside the versions before it, which ``df`` may read."""
     old = current_version(spark, table)
-    n = int(old[1:]) + 1 if old else 1
-    name = f"v{n:06d}"
-    df.write.mode("overwrite").partitionBy(partition).parquet(f"{table}/{name}")
-    write_text(spark, f"{table}/{POINTER}", name)
+    name = f"v{int(old[1:]) + 1 if old else 1:06d}"
+    writer = df.write.mode("overwrite")
+    (writer.partitionBy(partition) if partition else writer).parquet(f"{table}/{name}")
     return name
 
 
+def replace_partitions(df: DataFrame, table: str, *columns: str) -> None:
+    """Write ``df`` in folders by ``columns``, replacing those folders that it has rows for.
+
+    Rows of a folder are brought together first, and a large folder is split by size, so
+    the number of files follows the data and not the number of tasks.
+    """
+    (df.hint("rebalance", *columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(*columns).parquet(table))
+
+
 def compact(spark: SparkSession, table: str, partition: str, target_bytes: int) -> str:
     """Rewrite the current version with about ``target_bytes`` per file in each partition.
 
     Each partition value gets ceil(bytes / target) hash buckets, and every
     bucket is written by one task, so a partition ends with at most that many
-    files. The new version is written beside the old one and published by
-    rewriting the pointer, so readers see either version whole.
+    files. The new version is written beside the old one, so readers see either whole.
     """
     version = current_version(spark, table)
     src = f"{table}/{version}"
@@ -210,7 +220,7 @@ def event_files_compaction(spark: SparkSession, raw_root: str, table: str,
     use_utc(spark)
     clean, _ = split_events(read_table(spark, raw_root, "site_events"))
     # Landing batches leave several small files per day, as arrivals do.
-    landed = clean.repartition(small_files, F.pmod(F.xxhash64("event_id"), F.lit(small_files)))
+    landed = clean.repartition("event_date", F.pmod(F.xxhash64("event_id"), F.lit(small_files)))
     publish_version(spark, table, landed, "event_date")
     before = read_versioned(spark, table)
     version = compact(spark, table, "event_date", target_bytes)
@@ -238,10 +248,10 @@ DAILY_REVENUE_COLUMNS = ("day date, merchant_id bigint, units bigint, revenue_ce
 def daily_merchant_revenue(purchases: DataFrame, products: DataFrame,
                            days: list | None = None) -> DataFrame:
     """Per UTC day of placed_at and merchant: units, revenue, purchases (paid or shipped)."""
-    cur = current_purchases(purchases).filter(F.col("status").isin(*REVENUE_STATUSES)) \
-        .withColumn("day", utc_date("placed_at"))
-    if days is not None:
-        cur = cur.filter(F.col("day").isin(days))
+    purchases = purchases.withColumn("day", utc_date("placed_at"))
+    if days is not None:  # all versions of a purchase have the same day
+        purchases = purchases.filter(F.col("day").isin(days))
+    cur = current_purchases(purchases).filter(F.col("status").isin(*REVENUE_STATUSES))
     lines = purchase_lines(cur).join(products.select("product_id", "merchant_id"), "product_id", "left")
     out = lines.groupBy("day", "merchant_id").agg(
         F.sum("quantity").alias("units"), F.sum("amount_cents").alias("revenue_cents"),
@@ -253,19 +263,22 @@ def update_daily_revenue(spark: SparkSession, purchases: DataFrame, products: Da
                          table: str) -> int:
     """One incremental run: recompute only the days touched by purchase versions not seen yet.
 
-    The high-water mark (largest updated_at processed) is committed after the
-    day partitions are rewritten, so a run stopped in between simply redoes
-    the same days next time: recomputing a day from all versions is
-    idempotent, never double counting. Returns the number of days rewritten.
+    ``table``__seen lists the versions (purchase_id, updated_at) of earlier runs, so one
+    that arrives late counts as new however old it is. It is extended after the day
+    partitions are rewritten: a run stopped in between redoes the same days next time,
+    and recomputing a day from all its versions never counts twice. Returns the number
+    of days rewritten.
     """
-    mark_path = f"{table}__state/high_water_mark"
-    mark = read_text(spark, mark_path)
-    new = purchases if not mark else purchases.filter(F.col("updated_at") > F.lit(mark).cast("timestamp"))
-    top = new.agg(F.max("updated_at")).first()[0]
-    if top is None:
+    seen = f"{table}__seen"
+    new = purchases.select("purchase_id", "updated_at", utc_date("placed_at").alias("day")).distinct()
+    if exists(spark, f"{seen}/_SUCCESS"):
+        new = new.join(spark.read.parquet(seen), ["purchase_id", "updated_at"], "left_anti")
+    shared_dir(spark)
+    new = new.checkpoint()
+    # The days of new versions: a short list, used to read those days only.
+    days = [r.day for r in new.select("day").distinct().collect()]
+    if not days:
         return 0
-    # The distinct placed days of the new versions: a short list (days), used to prune.
-    days = [r[0] for r in new.select(utc_date("placed_at").alias("d")).distinct().collect()]
     rows = daily_merchant_revenue(purchases, products, days).withColumn("live", F.lit(True))
     # A marker row per rewritten day makes sure a day that lost all its revenue is
     # still replaced; readers drop the markers.
@@ -273,13 +286,8 @@ def update_daily_revenue(spark: SparkSession, purchases: DataFrame, products: Da
         "day", F.lit(None).cast("bigint").alias("merchant_id"), F.lit(0).cast("bigint").alias("units"),
         F.lit(0).cast("bigint").alias("revenue_cents"), F.lit(0).cast("bigint").alias("n_purchases"),
         F.lit(False).alias("live"))
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.unionByName(markers).write.mode("overwrite").partitionBy("day").parquet(table)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-    write_text(spark, mark_path, top.isoformat())
+    replace_partitions(rows.unionByName(markers), table, "day")
+    new.select("purchase_id", "updated_at").write.mode("append").parquet(seen)
     return len(days)
 
 
