@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from souk.llm.sentencepiece_codec import SPACE, word_pattern
 from souk.llm.texts import map_texts, read, tokenizer_file
 
-#: Nodes and words that a task keeps; the trie starts anew once it is full.
-KEPT_NODES = 300_000
-KEPT_WORDS = 500_000
+#: Nodes and words that a task keeps; either store starts anew once it is full.
+KEPT_NODES = 500_000
+KEPT_WORDS = 700_000
 
 
 class TokenTrie(dict):
@@ -34,16 +34,17 @@ class TokenTrie(dict):
         self.longest = max(map(len, scores), default=0)
         self.unknown = min(scores.values(), default=0) - 10
         self.words = word_pattern(list(scores)).findall
-        self._start()
+        self._plant()
 
-    def _start(self) -> None:
-        self.clear()
+    def _plant(self) -> None:
         self.root: list = [{}, 0.0, 0]
         self.nodes = 1
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= KEPT_WORDS or self.nodes >= KEPT_NODES:
-            self._start()
+        if len(self) >= KEPT_WORDS:
+            self.clear()
+        if self.nodes >= KEPT_NODES:
+            self._plant()
         path = [self.root]
         for end, letter in enumerate(word, 1):
             node = path[-1][0].get(letter)
