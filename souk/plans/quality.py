@@ -23,16 +23,24 @@ def _as_text(c, dtype):
     return c.cast("string")
 
 
+def _short(c, dtype):
+    """A value of at most 12 bytes that stands for ``c`` where distinct values are counted."""
+    if isinstance(dtype, (StringType, ArrayType, StructType)):
+        return F.when(c.isNotNull(), F.struct(F.xxhash64(c), F.hash(c)))
+    return c
+
+
 def profile_table(df: DataFrame, name: str) -> DataFrame:
     """One row per top-level column: rows, nulls, distinct values, min, max, empty strings.
 
-    All columns of a table are profiled in a single aggregation pass.
+    All columns of a table are profiled in a single aggregation pass. Distinct texts and
+    arrays are told apart by 96 bits of hashes, so long ones aren't shuffled.
     """
     aggs = [F.count("*").alias("__rows")]
     for f in df.schema.fields:
         c = F.col(f.name)
         aggs.append(F.count(c).alias(f"{f.name}__nn"))
-        aggs.append(F.countDistinct(c).alias(f"{f.name}__nd"))
+        aggs.append(F.countDistinct(_short(c, f.dataType)).alias(f"{f.name}__nd"))
         orderable = not isinstance(f.dataType, (ArrayType, MapType, StructType, BooleanType))
         if orderable:
             aggs.append(_as_text(F.min(c), f.dataType).alias(f"{f.name}__min"))
@@ -96,14 +104,15 @@ def orphan_references_report(t: Tables) -> DataFrame:
     """Per foreign key: non-null references, and those (and distinct values) with no parent row."""
     parts = []
     for ref, parent, key in FOREIGN_KEYS:
-        refs = _references(t, ref).filter(F.col("ref").isNotNull())
+        # Counted before the join, so that a hot product is one row of it.
+        refs = _references(t, ref).filter(F.col("ref").isNotNull()).groupBy("ref").agg(F.count("*").alias("n"))
         keys = getattr(t, parent).select(F.col(key).alias("ref")).distinct() \
                                  .withColumn("__found", F.lit(True))
         orphan = F.col("__found").isNull()
         parts.append(refs.join(keys, "ref", "left").agg(
-            F.lit(ref).alias("reference"), F.count("*").alias("n_refs"),
-            F.count(F.when(orphan, 1)).alias("n_orphans"),
-            F.countDistinct(F.when(orphan, F.col("ref"))).alias("n_distinct_orphans")))
+            F.lit(ref).alias("reference"), F.coalesce(F.sum("n"), F.lit(0)).alias("n_refs"),
+            F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).alias("n_orphans"),
+            F.count_if(orphan).alias("n_distinct_orphans")))
     return conform(reduce(DataFrame.unionByName, parts),
                    "reference string, n_refs bigint, n_orphans bigint, n_distinct_orphans bigint")
 
