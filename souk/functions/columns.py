@@ -85,6 +85,16 @@ def is_json_object(c: str | Column) -> Column:
     return F.json_object_keys(col(c)).isNotNull()
 
 
+def json_value(c: str | Column, path: str, kind: str) -> Column:
+    """The value at ``path`` of a JSON text if it is a ``kind`` there ('string' or 'bigint'), else null.
+
+    Unlike get_json_object, this tells the number 5 from the string "5".
+    """
+    doc = F.try_parse_json(col(c))
+    found = F.schema_of_variant(F.try_variant_get(doc, path, "variant"))
+    return F.when(found == kind.upper(), F.try_variant_get(doc, path, kind))
+
+
 def norm_space(c: str | Column) -> Column:
     """Runs of white space collapsed to one space, trimmed."""
     return F.trim(F.regexp_replace(col(c), r"\s+", " "))

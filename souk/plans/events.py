@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -118,31 +118,24 @@ FROM lp2 GROUP BY 1
 def checkout_funnel(site_events: DataFrame) -> DataFrame:
     """Sessions reaching view -> cart -> checkout -> purchase, in that order, per start day.
 
-    Each step is the first event of its type after the previous step; the steps
-    are found with one partially aggregated pass per step over that step's
-    events, never by collecting a session's events.
+    Of a session's views only the first matters, so a crawler's views shrink to one row
+    before the session's steps are put in order.
     """
-    ev = sessionized_events(site_events)
-    ev = ev.select("device_id", "session_start", "event_type",
-                   F.struct("event_time", "event_id").alias("pos"))
+    ev = sessionized_events(site_events).select("device_id", "session_start", "event_type",
+                                                F.struct("event_time", "event_id").alias("pos"))
     sess = ["device_id", "session_start"]
-    sessions = ev.groupBy(*sess).agg(F.count("*").alias("__n"))
-    reached = ev.filter(F.col("event_type") == "product_view").groupBy(*sess) \
-                .agg(F.min("pos").alias("s1"))
-    steps = [reached]
-    for i, kind in enumerate(["add_to_cart", "checkout_start", "purchase"], start=2):
-        prev = steps[-1]
-        nxt = (ev.filter(F.col("event_type") == kind).join(prev, sess)
-                 .filter(F.col("pos") > F.col(f"s{i - 1}"))
-                 .groupBy(*sess).agg(F.min("pos").alias(f"s{i}")))
-        steps.append(nxt)
-    out = sessions
-    for i, s in enumerate(steps, start=1):
-        out = out.join(s.select(*sess, F.lit(1).alias(f"r{i}")), sess, "left")
-    out = (out.groupBy(utc_date("session_start").alias("day"))
-              .agg(F.count("*").alias("sessions"), F.count("r1").alias("viewed"),
-                   F.count("r2").alias("carted"), F.count("r3").alias("checked_out"),
-                   F.count("r4").alias("purchased")))
+    first_view = ev.groupBy(*sess).agg(F.min(F.when(F.col("event_type") == "product_view", F.col("pos"))).alias("pos"))
+    steps = (first_view.withColumn("event_type", F.lit("product_view"))
+                       .unionByName(ev.filter(F.col("event_type").isin("add_to_cart", "checkout_start", "purchase"))))
+    so_far = Window.partitionBy(*sess).orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = F.col("pos").isNotNull()
+    names = {"product_view": "viewed", "add_to_cart": "carted", "checkout_start": "checked_out", "purchase": "purchased"}
+    for kind, name in names.items():
+        steps = steps.withColumn(name, F.max((F.col("event_type") == kind) & reached).over(so_far))
+        reached = F.col(name)
+    sessions = steps.groupBy(*sess).agg(*[F.max(n).alias(n) for n in names.values()])
+    out = sessions.groupBy(utc_date("session_start").alias("day")).agg(
+        F.count("*").alias("sessions"), *[F.count_if(n).alias(n) for n in names.values()])
     return conform(out, "day date, sessions bigint, viewed bigint, carted bigint, "
                         "checked_out bigint, purchased bigint")
 
@@ -521,9 +514,16 @@ def json_key_paths(props: pd.Series) -> pd.Series:
 
 
 def props_schema_inventory(site_events: DataFrame) -> DataFrame:
-    ev = site_events.select(norm_event_type("event_type").alias("event_type"),
-                            F.explode(json_key_paths("props")).alias("k"))
-    out = ev.groupBy("event_type", "k.key_path", "k.json_type").agg(F.count("*").alias("n_rows"))
+    """Rows per event type, key path and JSON type.
+
+    Props of one schema have the same paths, so rows are counted by schema first and only
+    one example of each is taken apart. Text without a schema (invalid JSON) stands for itself.
+    """
+    shape = F.coalesce(F.schema_of_variant(F.try_parse_json("props")), F.concat(F.lit("invalid "), "props"))
+    shapes = site_events.groupBy(norm_event_type("event_type").alias("event_type"), shape.alias("shape")) \
+                        .agg(F.count("*").alias("n"), F.min("props").alias("example"))
+    out = shapes.select("event_type", "n", F.explode(json_key_paths("example")).alias("k")) \
+                .groupBy("event_type", "k.key_path", "k.json_type").agg(F.sum("n").alias("n_rows"))
     return conform(out, "event_type string, key_path string, json_type string, n_rows bigint")
 
 
@@ -615,3 +615,48 @@ def heavy_hitter_products(site_events: DataFrame, share: float = 0.01,
 
 def heavy_hitter_products_job(spark: SparkSession, root: str) -> DataFrame:
     return heavy_hitter_products(_tables(spark, root).site_events)
+
+
+def device_platform(user_agent: str) -> F.Column:
+    """android, ios or web, by what the user agent names."""
+    agent = F.lower(user_agent)
+    return (F.when(agent.contains("android"), "android")
+             .when(agent.rlike(r"iphone|ipad|\(ios\)"), "ios").otherwise("web"))
+
+
+def session_attribution_by_channel(site_events: DataFrame) -> DataFrame:
+    """Sessions and conversion per marketing source and device platform.
+
+    A session belongs to the first source named in its urls, and to the platform it began on.
+    """
+    source = F.regexp_extract(F.regexp_extract("url", r"\?([^#]*)", 1), r"(?:^|&)utm_source=([^&]+)", 1)
+    pos = F.struct("event_time", "event_id")
+    sessions = sessionized_events(site_events).withColumn("source", source).groupBy("device_id", "session_start").agg(
+        F.min_by("source", F.when(F.col("source") != "", pos)).alias("source"),
+        F.min_by("user_agent", pos).alias("agent"),
+        F.max(F.col("event_type") == "purchase").alias("bought"))
+    out = (sessions.groupBy(F.coalesce("source", F.lit("(direct)")).alias("utm_source"),
+                            device_platform("agent").alias("platform"))
+                   .agg(F.count("*").alias("sessions"), F.count_if("bought").alias("converted"))
+                   .withColumn("conversion", F.col("converted") / F.col("sessions")))
+    return conform(out, "utm_source string, platform string, sessions bigint, converted bigint, conversion double")
+
+
+def session_attribution_by_channel_job(spark: SparkSession, root: str) -> DataFrame:
+    return session_attribution_by_channel(_tables(spark, root).site_events)
+
+
+SESSION_ATTRIBUTION_BY_CHANNEL_SQL = _SESSIONS_SQL + """,
+u AS (SELECT *, nullif(regexp_extract(regexp_extract(url, '\\?([^#]*)', 1), '(?:^|&)utm_source=([^&]+)', 1), '') AS src
+      FROM se),
+sess AS (SELECT arg_min(src, (event_time, event_id)) FILTER (WHERE src IS NOT NULL) AS src,
+                lower(arg_min(user_agent, (event_time, event_id))) AS agent, bool_or(event_type = 'purchase') AS bought
+         FROM u GROUP BY device_id, session_start)
+SELECT coalesce(src, '(direct)') AS utm_source,
+       CASE WHEN contains(agent, 'android') THEN 'android'
+            WHEN contains(agent, 'iphone') OR contains(agent, 'ipad') OR contains(agent, '(ios)') THEN 'ios'
+            ELSE 'web' END AS platform,
+       count(*) AS sessions, count(*) FILTER (WHERE bought) AS converted,
+       count(*) FILTER (WHERE bought) / count(*) AS conversion
+FROM sess GROUP BY 1, 2
+"""

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from souk.functions.columns import conform, goods_cents, seconds_between
+from souk.functions.columns import MICROS_PER_DAY, conform, goods_cents, seconds_between
+from souk.operators.dedup import first_per_key
 from souk.plans.base import current_purchases
 from souk.plans.sql_common import CURRENT, GOODS
 from souk.session import use_utc
@@ -157,3 +158,70 @@ SELECT pl.purchase_id, p.payment_id, (epoch_us(p.attempted_at) - epoch_us(pl.pla
 FROM pl JOIN payments p ON p.purchase_id = pl.purchase_id AND p.outcome = 'approved'
  AND p.attempted_at BETWEEN pl.placed_at AND pl.placed_at + INTERVAL 1 HOUR
 """
+
+
+def payment_risk_features(payments: DataFrame, purchases: DataFrame, shopper_updates: DataFrame,
+                          markets: DataFrame) -> DataFrame:
+    """What was known about shopper, purchase and card when each payment was attempted.
+
+    Purchases, disputed payments, profile changes and attempts of a shopper form one time line,
+    and each attempt counts those in the days before it. Disputes count from 20 days after the
+    payment, when they are known. Purchases without a known shopper have no such counts.
+    """
+    first = first_per_key(purchases, ["purchase_id"], [F.col("updated_at")]).select(
+        "purchase_id", "shopper_id", "market_id", F.unix_micros("placed_at").alias("placed"))
+    paid = payments.withColumn("t", F.unix_micros("attempted_at"))
+    earlier = Window.partitionBy("purchase_id").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
+    codes = F.broadcast(markets.select("market_id", "code"))  # one row per country served
+    attempts = (paid.withColumn("failed_before", F.count_if(F.col("outcome").isin("declined", "error")).over(earlier))
+                    .join(first, "purchase_id", "left").join(codes, "market_id", "left")
+                    .withColumn("foreign_card", F.col("card_country") != F.col("code")))
+    out = ["payment_id", "shopper_id", "failed_before", "foreign_card"]
+    asked = attempts.filter(F.col("outcome") != "refund").select(*out, "t", "placed", F.lit("attempt").alias("kind"))
+
+    known = F.col("shopper_id").isNotNull()
+    line = asked.filter(known)
+    for kind, rows in {"purchase": first.withColumnRenamed("placed", "t"),
+                       "chargeback": attempts.filter("chargeback"),
+                       "change": shopper_updates.dropDuplicates(["change_id"])
+                                                .withColumn("t", F.unix_micros("changed_at"))}.items():
+        line = line.unionByName(rows.filter(known).select("shopper_id", "t", F.lit(kind).alias("kind")),
+                                allowMissingColumns=True)
+    time = Window.partitionBy("shopper_id").orderBy("t")
+
+    def before(kind: str, start: int, end: int) -> F.Column:
+        return F.count_if(F.col("kind") == kind).over(time.rangeBetween(start, end))
+
+    month = 30 * MICROS_PER_DAY
+    own = F.col("placed").between(F.col("t") - month, F.col("t") - 1).cast("int")
+    counted = (line.withColumn("purchases_30d", before("purchase", -month, -1) - own)
+                   .withColumn("chargebacks_known", before("chargeback", Window.unboundedPreceding, -20 * MICROS_PER_DAY))
+                   .withColumn("profile_changes_7d", before("change", -7 * MICROS_PER_DAY, -1))
+                   .filter(F.col("kind") == "attempt"))
+    return conform(counted.unionByName(asked.filter(~known), allowMissingColumns=True),
+                   "payment_id bigint, shopper_id bigint, failed_before bigint, purchases_30d bigint, "
+                   "chargebacks_known bigint, profile_changes_7d bigint, foreign_card boolean")
+
+
+PAYMENT_RISK_FEATURES_SQL = """
+WITH f AS (SELECT purchase_id, arg_min(struct_pack(s := shopper_id, m := market_id, p := placed_at), updated_at) AS f
+           FROM purchases GROUP BY 1),
+a AS (SELECT y.*, f.s AS shopper_id, f.m AS market_id FROM payments y LEFT JOIN f USING (purchase_id)),
+u AS (SELECT DISTINCT change_id, shopper_id, changed_at FROM shopper_updates),
+p30 AS (SELECT a.payment_id, count(*) AS n FROM a JOIN f ON f.f.s = a.shopper_id AND f.purchase_id <> a.purchase_id
+        AND f.f.p >= a.attempted_at - INTERVAL 720 HOUR AND f.f.p < a.attempted_at GROUP BY 1),
+cb AS (SELECT a.payment_id, count(*) AS n FROM a JOIN a b ON b.shopper_id = a.shopper_id AND b.chargeback
+       AND b.attempted_at <= a.attempted_at - INTERVAL 480 HOUR GROUP BY 1),
+ch AS (SELECT a.payment_id, count(*) AS n FROM a JOIN u ON u.shopper_id = a.shopper_id
+       AND u.changed_at >= a.attempted_at - INTERVAL 168 HOUR AND u.changed_at < a.attempted_at GROUP BY 1),
+fb AS (SELECT a.payment_id, count(*) AS n FROM a JOIN payments b ON b.purchase_id = a.purchase_id
+       AND b.outcome IN ('declined', 'error') AND b.attempted_at < a.attempted_at GROUP BY 1)
+SELECT a.payment_id, a.shopper_id, coalesce(fb.n, 0) AS failed_before,
+       CASE WHEN a.shopper_id IS NOT NULL THEN coalesce(p30.n, 0) END AS purchases_30d,
+       CASE WHEN a.shopper_id IS NOT NULL THEN coalesce(cb.n, 0) END AS chargebacks_known,
+       CASE WHEN a.shopper_id IS NOT NULL THEN coalesce(ch.n, 0) END AS profile_changes_7d,
+       a.card_country <> m.code AS foreign_card
+FROM a LEFT JOIN p30 USING (payment_id) LEFT JOIN cb USING (payment_id) LEFT JOIN ch USING (payment_id)
+     LEFT JOIN fb USING (payment_id) LEFT JOIN markets m ON m.market_id = a.market_id
+WHERE a.outcome <> 'refund'
+"""

@@ -23,3 +23,11 @@ CASES = [
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[x[0].__name__ for x in CASES])
 def test_matches_reference_sql(spark, root, job, sql, key):
     assert_matches(job(spark, root), root, sql, key)
+
+
+def test_props_inventory(spark):
+    props = ['{"a": 1, "b": {"c": "x"}}', '{"a": 2, "b": {"c": "y"}}', '{"a": null, "l": [{"z": 1}]}', "{}", '{"a": 1', "[1]", None]
+    rows = spark.createDataFrame([(" Search", p) for p in props], "event_type string, props string")
+    got = {(r.key_path, r.json_type): r.n_rows for r in e.props_schema_inventory(rows).collect()}
+    assert got == {("a", "number"): 2, ("b", "object"): 2, ("b.c", "string"): 2, ("a", "null"): 1, ("l", "array"): 1,
+                   ("<invalid>", None): 2, ("<null>", None): 1}
