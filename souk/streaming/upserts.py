@@ -2,10 +2,11 @@
 
 A streaming aggregation holds the latest record per key in Spark's state
 store (update output mode); each micro-batch hands the keys it changed to
-``foreachBatch``, which writes a new snapshot version of the table: the
-previous snapshot with those keys replaced. Version ``n`` is written by
-batch ``n`` only, so replaying a batch after a failure rewrites the same
-version, and readers take the newest complete version.
+``foreachBatch``. The table is split into buckets by a hash of the key, and a
+batch writes a new version of the buckets it touches, with those keys
+replaced. A small list, written last, says which version of each bucket is
+current: readers see a batch whole or not at all, and a batch replayed after a
+failure writes the same version again.
 """
 
 from __future__ import annotations
@@ -18,46 +19,60 @@ from souk.functions.columns import goods_cents
 from souk.sources.tables import schema_of
 
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
+BUCKETS = 64
+INITIAL = -1  # version of the rows that a table starts with, before any batch
+
+
+def _bucket_versions(spark: SparkSession, table: str, before: int | None = None) -> dict[int, int]:
+    """Current version of each bucket, optionally as it was before batch ``before``."""
     path = spark._jvm.org.apache.hadoop.fs.Path(table)
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(
-                st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
+        return {}
+    names = [st.getPath().getName() for st in fs.listStatus(path)]
+    for v in sorted((int(n[8:]) for n in names if n.startswith("current=")), reverse=True):
+        folder = f"{table}/current={v}"
+        if (before is None or v < before) and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")):
+            return {r["bucket"]: r["version"] for r in spark.read.parquet(folder).collect()}
+    return {}
 
-def read_latest(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    """Newest complete snapshot (optionally the newest older than version ``before``)."""
-    vs = [v for v in _versions(spark, table) if before is None or v < before]
-    if not vs:
-        return None
-    return spark.read.parquet(f"{table}/v={vs[-1]}")
 
+def _read_buckets(spark: SparkSession, table: str, versions: dict[int, int]) -> DataFrame:
+    return spark.read.parquet(*[f"{table}/v={v}/bucket={b}" for b, v in sorted(versions.items())])
 
-def write_version(df: DataFrame, table: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(f"{table}/v={version}")
 
+def read_latest(spark: SparkSession, table: str) -> DataFrame:
+    """The rows of the table after the last whole batch."""
+    return _read_buckets(spark, table, _bucket_versions(spark, table)).filter(~F.col("deleted")).drop("deleted")
 
-def merge_snapshot(base: DataFrame, changes: DataFrame, key: str, deleted: str | None) -> DataFrame:
-    """``base`` with every key in ``changes`` replaced; rows flagged ``deleted`` are dropped."""
-    keep = base.join(changes.select(key), key, "left_anti")
-    new = changes
-    if deleted:
-        new = changes.filter(~F.col(deleted)).drop(deleted)
-    return keep.unionByName(new.select(*base.columns))
 
+def merge_changes(changes: DataFrame, table: str, key: str, version: int) -> None:
+    """Replace the keys in ``changes``, one row each; rows marked ``deleted`` stay as marks only.
 
-# ---------------------------------------------------------------- shopper upserts
+    Reads and writes nothing but the buckets that these keys fall into.
+    """
+    spark = changes.sparkSession
+    bucket = F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+    changes = changes.persist()
+    try:
+        touched = {r[0] for r in changes.select(bucket).distinct().collect()}  # BUCKETS numbers at most
+        current = _bucket_versions(spark, table, before=version)
+        old = {b: v for b, v in current.items() if b in touched}
+        rows = changes
+        if old:
+            kept = _read_buckets(spark, table, old).join(changes.select(key), key, "left_anti")
+            rows = kept.unionByName(changes)
+        rows.withColumn("bucket", bucket).repartition("bucket") \
+            .write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/v={version}")
+    finally:
+        changes.unpersist()
+    now = current | dict.fromkeys(touched, version)
+    if now:
+        spark.createDataFrame(list(now.items()), "bucket int, version int").coalesce(1) \
+             .write.mode("overwrite").parquet(f"{table}/current={version}")
 
 
-SHOPPER_COLUMNS = ["shopper_id", "email", "full_name", "market_id", "marketing_opt_in",
-                   "last_change_at"]
+# ---------------------------------------------------------------- shopper upserts
 
 
 def read_change_stream(spark: SparkSession, folder: str, table: str = "shopper_updates",
@@ -78,18 +93,16 @@ def start_shopper_upsert(changes: DataFrame, shoppers: DataFrame, table: str,
     image = F.struct("op", "email", "full_name", "market_id", "marketing_opt_in", "changed_at")
     latest = (changes.groupBy("shopper_id").agg(F.max_by(image, order).alias("c"))
                      .select("shopper_id", "c.*"))
-    initial = shoppers.select("shopper_id", "email", "full_name", "market_id", "marketing_opt_in",
-                              F.lit(None).cast("timestamp").alias("last_change_at"))
+    spark = shoppers.sparkSession
+    if not _bucket_versions(spark, table):
+        merge_changes(shoppers.select("shopper_id", "email", "full_name", "market_id", "marketing_opt_in",
+                                      F.lit(None).cast("timestamp").alias("last_change_at"),
+                                      F.lit(False).alias("deleted")), table, "shopper_id", INITIAL)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        base = read_latest(spark, table, before=batch_id)
-        if base is None:
-            base = initial
-        upd = batch.select("shopper_id", "email", "full_name", "market_id", "marketing_opt_in",
-                           F.col("changed_at").alias("last_change_at"),
-                           (F.col("op") == "delete").alias("__deleted"))
-        write_version(merge_snapshot(base, upd, "shopper_id", "__deleted"), table, batch_id)
+        image = ["email", "full_name", "market_id", "marketing_opt_in"]
+        merge_changes(batch.select("shopper_id", *image, F.col("changed_at").alias("last_change_at"),
+                                   (F.col("op") == "delete").alias("deleted")), table, "shopper_id", batch_id)
 
     return (latest.writeStream.outputMode("update").foreachBatch(merge)
                   .option("checkpointLocation", checkpoint).start())
@@ -115,14 +128,10 @@ def start_revenue_running(purchases: DataFrame, table: str, checkpoint: str) ->
     counted = F.col("status").isin("paid", "shipped")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        upd = batch.select("purchase_id", "market_id", counted.alias("counted"),
-                           F.when(counted, F.col("goods")).otherwise(F.lit(0)).alias("revenue_cents"))
-        base = read_latest(spark, table, before=batch_id)
-        if base is None:
-            write_version(upd, table, batch_id)
-        else:
-            write_version(merge_snapshot(base, upd, "purchase_id", None), table, batch_id)
+        revenue = F.when(counted, F.col("goods")).otherwise(F.lit(0))
+        merge_changes(batch.select("purchase_id", "market_id", counted.alias("counted"),
+                                   revenue.alias("revenue_cents"), F.lit(False).alias("deleted")),
+                      table, "purchase_id", batch_id)
 
     return (latest.writeStream.outputMode("update").foreachBatch(merge)
                   .option("checkpointLocation", checkpoint).start())
