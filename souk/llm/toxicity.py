@@ -87,7 +87,8 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str] = CATEGORIES,
     weigh = [F.when(F.col(x) == 1, 0.5 / max(p or 0, 1e-6)).otherwise(0.5 / max(1 - (p or 0), 1e-6)).alias(f"weight_{x}")
              for x, p in zip(labels, shares)]
     held = rows
-    rows = vocabulary.transform(rows).select("fold", "has", *labels, *weigh).coalesce(4).persist()
+    # The rows are few, and a fit passes over them hundreds of times: in one partition each pass is one task.
+    rows = vocabulary.transform(rows).select("fold", "has", *labels, *weigh).coalesce(1).persist()
     models = []
     for i, label in enumerate(labels):
         learner = LogisticRegression(featuresCol="features", labelCol=label, weightCol=f"weight_{label}",
@@ -98,7 +99,7 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str] = CATEGORIES,
             for fold in range(folds):
                 model = learner.fit(_inputs(rows.filter(F.col("fold") != fold), categories, i))
                 parts.append(_with_probability(rows.filter(F.col("fold") == fold), model, categories, i))
-            rows = reduce(DataFrame.unionByName, parts).persist()
+            rows = reduce(DataFrame.unionByName, parts).coalesce(1).persist()
     held.unpersist()
     return ToxicityChain(vocabulary, models, categories)
 
