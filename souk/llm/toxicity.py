@@ -106,7 +106,7 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str] = CATEGORIES,
 
 def labelled_documents(documents: DataFrame, labels: DataFrame, most_rows: int = 50_000) -> DataFrame:
     """Texts of at most ``most_rows`` labelled documents; the labels' size is bounded, so they are broadcast."""
-    some = labels.dropna().dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows).select(
+    some = labels.select("doc_id", "quality", "toxic").dropna().dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows).select(
         F.col("doc_id").alias("id"), (1 - F.col("quality")).alias("is_low_quality"), F.col("toxic").alias("is_toxic"))
     return documents.select(F.col("doc_id").alias("id"), "text").join(F.broadcast(some), "id")
 

@@ -4,6 +4,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from souk.llm.texts import read
@@ -36,6 +37,15 @@ def test_faults_go_and_clean_documents_stay(spark, folder):
     assert stages["tokens"](spark, clean, folder).count() == 8
 
 
+def test_toxicity_learns_from_labels_with_other_columns(spark, folder, monkeypatch):
+    stage = dict(corpus_pipeline.STAGES)["toxicity"]
+    docs = read(spark, folder, "documents")
+    want = {r.doc_id for r in stage(spark, docs, folder).collect()}
+    with_note = lambda spark, folder, table: read(spark, folder, table).withColumn("note", F.lit(None).cast("string"))
+    monkeypatch.setattr(corpus_pipeline, "read", with_note)
+    assert {r.doc_id for r in stage(spark, docs, folder).collect()} == want and len(want) < docs.count()
+
+
 def test_whole_corpus(spark, folder):
     found = corpus_pipeline.run(spark, folder)
     assert 0 < found.count() <= 200 and found.filter("doc_id is null").isEmpty()
