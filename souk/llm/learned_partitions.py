@@ -2,9 +2,9 @@
 
 A bounded sample of the vectors gives a graph of nearest neighbours. Cutting it into equal
 halves again and again, each time along its slowest mode of diffusion, gives balanced
-partitions that cut few neighbours apart. A small classifier learns to tell a vector's
-partition. It places every row in its most probable partition and routes each query to
-the several most probable ones, where exact scores decide.
+partitions that cut few neighbours apart. One small classifier learns to tell a row's
+partition and places every row. Another learns which partitions hold a query's neighbours
+and routes each query to the several most probable ones, where exact scores decide.
 """
 
 from __future__ import annotations
@@ -55,53 +55,91 @@ def balanced_parts(near: np.ndarray, parts: int, rounds: int = 60) -> np.ndarray
 
 
 @dataclass
-class Router:
-    """A network with one hidden layer that gives each vector a score for each partition."""
+class Network:
+    """One hidden layer, and from it a score for each partition."""
 
     hidden: np.ndarray
     out: np.ndarray
 
-    def scores(self, vectors: np.ndarray) -> np.ndarray:
-        return self._inner(_unit(vectors)) @ self.out
-
-    def _inner(self, vectors: np.ndarray) -> np.ndarray:
-        inner = np.maximum(vectors @ self.hidden, 0)
-        return np.hstack([inner, vectors, np.ones((len(vectors), 1), np.float32)])
+    def scores(self, inputs: np.ndarray) -> np.ndarray:
+        return self._inner(inputs) @ self.out
 
+    def _inner(self, inputs: np.ndarray) -> np.ndarray:
+        inner = np.maximum(inputs @ self.hidden, 0)
+        return np.hstack([inner, inputs, np.ones((len(inputs), 1), np.float32)])
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
 
-
-def fit_router(sample: np.ndarray, parts: int, k: int = 10, hidden: int = 256, rounds: int = 300) -> Router:
-    """Partition the neighbour graph of ``sample`` and train the classifier on the result."""
-    vectors = _unit(sample)
-    label = balanced_parts(neighbour_graph(vectors, min(k, len(vectors) - 1)), parts) if len(vectors) > parts else np.arange(len(vectors))
+def fit_network(inputs: np.ndarray, wanted: np.ndarray, hidden: int = 256, rounds: int = 300) -> Network:
+    """Learn to give each row of ``inputs`` its shares of the partitions in ``wanted``."""
     some = np.random.default_rng(1)
-    router = Router(some.normal(size=(vectors.shape[1], hidden)).astype(np.float32), np.zeros((hidden + vectors.shape[1] + 1, parts), np.float32))
-    inner = router._inner(vectors)
+    network = Network(some.normal(size=(inputs.shape[1], hidden)).astype(np.float32), np.zeros((hidden + inputs.shape[1] + 1, wanted.shape[1]), np.float32))
+    inner = network._inner(inputs)
     scale = np.sqrt((inner ** 2).mean(0) + 1e-6)
     inner = inner / scale
-    wanted = np.eye(parts, dtype=np.float32)[label]
-    mean, square = np.zeros_like(router.out), np.zeros_like(router.out)
+    mean, square = np.zeros_like(network.out), np.zeros_like(network.out)
     for step in range(1, rounds + 1):  # Adam on all rows at once
-        guess = inner @ router.out
+        guess = inner @ network.out
         guess = np.exp(guess - guess.max(1, keepdims=True))
-        slope = inner.T @ (guess / guess.sum(1, keepdims=True) - wanted) / len(inner) + 1e-4 * router.out
+        slope = inner.T @ (guess / guess.sum(1, keepdims=True) - wanted) / len(inner) + 1e-4 * network.out
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
-        router.out = router.out - 0.03 * mean / (1 - 0.9 ** step) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
-    router.out = router.out / scale[:, None]
+        network.out = network.out - 0.03 * mean / (1 - 0.9 ** step) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
+    network.out = network.out / scale[:, None]
+    return network
+
+
+def _directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors scaled to unit length, and the logarithms of their lengths."""
+    largest = np.abs(vectors).max(axis=1, keepdims=True)
+    length = np.linalg.norm(vectors / largest, axis=1, keepdims=True)
+    return (vectors / largest / length).astype(np.float32), np.log(largest) + np.log(length)
+
+
+@dataclass
+class Router:
+    """Places rows by direction and length, and routes queries by direction: their length changes no order."""
+
+    rows: Network
+    queries: Network
+    usual: float  # mean logarithm of the length
+
+    def place(self, vectors: np.ndarray) -> np.ndarray:
+        """The partition of each row."""
+        unit, length = _directions(vectors)
+        return self.rows.scores(np.hstack([unit, length - self.usual]).astype(np.float32)).argmax(1)
+
+    def route(self, vectors: np.ndarray) -> np.ndarray:
+        """All partitions for each query, the most probable first."""
+        return np.argsort(-self.queries.scores(_directions(vectors)[0]), axis=1, kind="stable")
+
+
+def fit_router(sample: np.ndarray, parts: int, k: int) -> Router:
+    """Partition the neighbour graph of ``sample``, then learn where rows belong and where queries find their neighbours."""
+    n = len(sample)
+    near = neighbour_graph((sample / np.abs(sample).max()).astype(np.float32), min(k, n - 1))
+    label = balanced_parts(near, parts) if n > parts else np.arange(n)
+    unit, length = _directions(sample)
+    rows = fit_network(np.hstack([unit, length - length.mean()]).astype(np.float32), np.eye(parts, dtype=np.float32)[label])
+    router = Router(rows, rows, float(length.mean()))
+    wanted = np.zeros((n, parts), np.float32)
+    np.add.at(wanted, (np.arange(n)[:, None], router.place(sample)[near]), 1 / max(1, near.shape[1]))
+    router.queries = fit_network(unit, wanted)
     return router
 
 
-def enough_partitions(router: Router, sample: np.ndarray, recall: float, k: int = 10, queries: int = 2000) -> int:
-    """The fewest partitions per query that hold ``recall`` of the nearest neighbours inside the sample."""
-    vectors = _unit(sample)
-    near = neighbour_graph(vectors, min(k, len(vectors) - 1))[:queries]
-    scores = router.scores(vectors)
-    place = np.argsort(np.argsort(-scores[:len(near)], axis=1), axis=1)  # of each partition in each query's order
-    reached = place[np.arange(len(near))[:, None], scores.argmax(1)[near]]
-    shares = np.cumsum(np.bincount(reached.ravel(), minlength=scores.shape[1])) / reached.size
+def enough_partitions(placed: DataFrame, queries: pd.DataFrame, router: Router, k: int, recall: float) -> int:
+    """The fewest partitions per query that hold ``recall`` of the ``k`` nearest of all rows in ``placed``."""
+    def nearest(batches):
+        for batch in batches:
+            found = nearest_in_block(queries, batch, k)
+            yield found.assign(part=found["vec_id"].map(dict(zip(batch["vec_id"], batch["part"]))))
+
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = placed.mapInPandas(nearest, "query_id long, vec_id long, score double, part int").withColumn(
+        "rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "part").collect()
+    if not found:
+        return 1
+    place = dict(zip(queries["vec_id"], np.argsort(router.route(np.stack(queries["embedding"].to_list())), axis=1)))
+    shares = np.cumsum(np.bincount([place[r.query_id][r.part] for r in found])) / len(found)
     return int(np.searchsorted(shares, recall)) + 1
 
 
@@ -132,14 +170,14 @@ def nearest_in_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.Da
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, partitions: int = 32, recall: float = 0.93,
-                       sample_rows: int = 8192) -> DataFrame:
+                       sample_rows: int = 8192, measured_queries: int = 512) -> DataFrame:
     """(query_id, rank, vec_id, score): for rows of ``vectors`` (vec_id, embedding) that are queries, the nearest found.
 
     ``is_query`` is a condition on vec_id. Every other row is a candidate for a query.
     Nearness is the inner product in double precision; ties go to smaller ids. Graph and
-    classifier come from ``sample_rows`` rows, and a query looks into as many of the
-    ``partitions`` (a power of two) as the sample needs to keep ``recall`` of its
-    neighbours. Vectors that are null, zero, of another length than most, or have null or
+    classifiers come from ``sample_rows`` rows. A query looks into as many of the
+    ``partitions`` (a power of two) as ``measured_queries`` queries, compared with all
+    rows, need to keep ``recall`` of their neighbours. Vectors that are null, zero, of another length than most, or have null or
     non-finite components take no part, nor do rows without an id. Of rows that share an
     id only one takes part in each partition.
     """
@@ -152,19 +190,27 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, partition
         return vectors.sparkSession.createDataFrame([], schema)
     rows = rows.filter(F.size("embedding") == sizes.n)
     sample = np.array([r.embedding for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).collect()])
-    router = fit_router(sample, partitions)
-    probes = min(enough_partitions(router, sample, recall), partitions) if len(sample) > 1 else partitions
+    router = fit_router(sample, partitions, k)
+
+    def place(batches):
+        for batch in batches:
+            yield batch.assign(part=router.place(np.stack(batch["embedding"].to_list())).astype(np.int32))
+
+    placed = rows.mapInPandas(place, "vec_id long, embedding array<double>, part int").checkpoint()
+    queries = placed.filter(F.expr(is_query)).select("vec_id", "embedding")
+    some = queries.dropDuplicates(["vec_id"]).orderBy(F.xxhash64("vec_id", F.lit("query")), "vec_id").limit(measured_queries).collect()
+    some = pd.DataFrame({"vec_id": [r.vec_id for r in some], "embedding": [np.array(r.embedding) for r in some]})
+    probes = enough_partitions(placed, some, router, k, recall)
 
     def route(batches):
         for batch in batches:
-            order = np.argsort(-router.scores(np.stack(batch["embedding"].to_list())), axis=1, kind="stable")
-            yield batch.assign(parts=list(order[:, :probes].astype(np.int32)))
+            order = router.route(np.stack(batch["embedding"].to_list())).astype(np.int32)
+            yield batch.assign(parts=list(order[:, :probes]))
 
-    routed = rows.mapInPandas(route, "vec_id long, embedding array<double>, parts array<int>").checkpoint()
-    part, query = F.col("parts")[0], F.expr(is_query)
+    routed = queries.mapInPandas(route, "vec_id long, embedding array<double>, parts array<int>").checkpoint()
     # Partitions with many rows or queries are split into blocks; two numbers for each partition.
     row_blocks, query_blocks = ({r.part: 1 + r["count"] // BLOCK for r in x.groupBy("part").count().collect()} for x in (
-        routed.select(part.alias("part")), routed.filter(query).select(F.explode("parts").alias("part"))))
+        placed.select("part"), routed.select(F.explode("parts").alias("part"))))
 
     def blocks(counts):
         return F.element_at(F.array(*[F.lit(counts.get(i, 1)) for i in range(partitions)]), F.col("part") + 1)
@@ -172,8 +218,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, partition
     one = lambda counts, name: F.pmod(F.xxhash64("vec_id"), blocks(counts)).cast("int").alias(name)
     every = lambda counts, name: F.explode(F.sequence(F.lit(0), (blocks(counts) - 1).cast("int"))).alias(name)
     keys = ["part", "row_block", "query_block"]
-    placed = routed.select("vec_id", "embedding", part.alias("part")).select("*", one(row_blocks, "row_block")).select("*", every(query_blocks, "query_block"))
-    asked = routed.filter(query).select("vec_id", "embedding", F.explode("parts").alias("part")).select(
+    placed = placed.select("*", one(row_blocks, "row_block")).select("*", every(query_blocks, "query_block"))
+    asked = routed.select("vec_id", "embedding", F.explode("parts").alias("part")).select(
         "*", one(query_blocks, "query_block")).select("*", every(row_blocks, "row_block"))
     found = asked.groupBy(*keys).cogroup(placed.groupBy(*keys)).applyInPandas(
         lambda q, r: nearest_in_block(q.drop_duplicates("vec_id"), r, k), "query_id long, vec_id long, score double")

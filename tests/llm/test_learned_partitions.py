@@ -48,6 +48,13 @@ def test_odd_rows_and_ties(spark):
     assert nearest_neighbours(table.filter(F.lit(False)), "true").collect() == []
 
 
+def test_vectors_of_unequal_length(spark):
+    some = np.random.default_rng(2)
+    vectors = some.normal(size=(2000, 32)) * np.exp(0.6 * some.normal(size=(2000, 1)))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    assert recall(nearest_neighbours(table, "vec_id % 20 = 0").collect(), brute(np.arange(2000), vectors, 20)) >= 0.9
+
+
 def test_partitions_are_balanced_and_follow_the_graph():
     some = np.random.default_rng(1)
     centres = some.normal(size=(8, 16)) * 4
