@@ -177,7 +177,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, partition
     Nearness is the inner product in double precision; ties go to smaller ids. Graph and
     classifiers come from ``sample_rows`` rows. A query looks into as many of the
     ``partitions`` (a power of two) as ``measured_queries`` queries, compared with all
-    rows, need to keep ``recall`` of their neighbours. Vectors that are null, zero, of another length than most, or have null or
+    rows, need to keep ``recall`` of their neighbours, and into more where these hold fewer
+    than ``k`` candidates. Vectors that are null, zero, of another length than most, or have null or
     non-finite components take no part, nor do rows without an id. Of rows that share an
     id only one takes part in each partition.
     """
@@ -202,15 +203,20 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, partition
     some = pd.DataFrame({"vec_id": [r.vec_id for r in some], "embedding": [np.array(r.embedding) for r in some]})
     probes = enough_partitions(placed, some, router, k, recall)
 
+    held = {r.part: r for r in placed.groupBy("part").agg(F.count("*").alias("rows"), F.count_distinct("vec_id").alias("ids")).collect()}
+    # Any partition may hold the query itself, so each counts for one candidate less.
+    others = np.array([held[i].ids - 1 if i in held else 0 for i in range(partitions)])
+
     def route(batches):
         for batch in batches:
             order = router.route(np.stack(batch["embedding"].to_list())).astype(np.int32)
-            yield batch.assign(parts=list(order[:, :probes]))
+            enough = np.maximum(probes, 1 + (np.cumsum(others[order], axis=1) < k).sum(axis=1))
+            yield batch.assign(parts=[parts[:n] for parts, n in zip(order, enough)])
 
     routed = queries.mapInPandas(route, "vec_id long, embedding array<double>, parts array<int>").checkpoint()
     # Partitions with many rows or queries are split into blocks; two numbers for each partition.
-    row_blocks, query_blocks = ({r.part: 1 + r["count"] // BLOCK for r in x.groupBy("part").count().collect()} for x in (
-        placed.select("part"), routed.select(F.explode("parts").alias("part"))))
+    row_blocks = {i: 1 + r.rows // BLOCK for i, r in held.items()}
+    query_blocks = {r.part: 1 + r["count"] // BLOCK for r in routed.select(F.explode("parts").alias("part")).groupBy("part").count().collect()}
 
     def blocks(counts):
         return F.element_at(F.array(*[F.lit(counts.get(i, 1)) for i in range(partitions)]), F.col("part") + 1)

@@ -55,6 +55,15 @@ def test_vectors_of_unequal_length(spark):
     assert recall(nearest_neighbours(table, "vec_id % 20 = 0").collect(), brute(np.arange(2000), vectors, 20)) >= 0.9
 
 
+def test_every_query_gets_its_number_of_rows(spark):
+    some = np.random.default_rng(3)
+    tight = some.normal(size=(32, 16))[np.arange(640) % 32] + 0.01 * some.normal(size=(640, 16))
+    for vectors in (tight, some.normal(size=(30, 16))):
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        found = nearest_neighbours(table, "true").groupBy("query_id").count().collect()
+        assert len(found) == len(vectors) and {r["count"] for r in found} == {20}
+
+
 def test_partitions_are_balanced_and_follow_the_graph():
     some = np.random.default_rng(1)
     centres = some.normal(size=(8, 16)) * 4
