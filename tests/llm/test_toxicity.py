@@ -37,5 +37,5 @@ def test_held_out_documents(spark):
         F.count("*").alias("n"), F.sum((F.col("toxic") >= 0.5).cast("int")).alias("rejected")).collect()
     share = {r.is_toxic: r.rejected / r.n for r in wrong}
     # Some 300 toxic rows in four languages teach most of the words, not all.
-    assert share[1] > 0.85 and share[0] < 0.01, share
+    assert share[1] > 0.89 and share[0] < 0.01, share
     assert toxicity_job(spark, os.path.join(root, "sf0.001")).count() == 200
