@@ -34,11 +34,15 @@ class ToxicityChain:
     """Fitted models, in the order of ``categories``."""
 
     vocabulary: CountVectorizerModel
-    models: list[LogisticRegressionModel]
+    models: list[LogisticRegressionModel | None]  # None where there was nothing to learn from
     categories: Sequence[str]
 
     def score(self, documents: DataFrame, text: str = "text") -> DataFrame:
-        """(row, one probability for each category); ``row`` holds all columns of ``documents``."""
+        """(row, one probability for each category); ``row`` holds all columns of ``documents``.
+
+        A null text has no words, like an empty one, and gets the probability of such a text.
+        A category without any labelled row has the probability 0 throughout.
+        """
         scored = self.vocabulary.transform(documents.select(
             F.struct(*documents.columns).alias("row"), _words(F.col(text)).alias("words")))
         for i, model in enumerate(self.models):
@@ -51,7 +55,9 @@ def _inputs(rows: DataFrame, categories: Sequence[str], i: int) -> DataFrame:
     return VectorAssembler(inputCols=["has", *categories[:i]], outputCol="features").transform(rows)
 
 
-def _with_probability(rows: DataFrame, model: LogisticRegressionModel, categories: Sequence[str], i: int) -> DataFrame:
+def _with_probability(rows: DataFrame, model: LogisticRegressionModel | None, categories: Sequence[str], i: int) -> DataFrame:
+    if model is None:
+        return rows.withColumn(categories[i], F.lit(0.0))
     return model.transform(_inputs(rows, categories, i)).withColumn(
         categories[i], vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction")
 
@@ -76,7 +82,8 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str] = CATEGORIES,
 
     All rows are used, so pass a bounded number. The vocabulary has the ``most_words`` most
     telling words found in ``least_documents`` texts or more. Both classes of a category
-    weigh the same, and rows with a null label are left out.
+    weigh the same, and rows with a null label are left out. Without any row the chain finds
+    nothing toxic.
     """
     labels = [f"is_{c}" for c in categories]
     rows = labelled.dropna(subset=labels).select(_words(F.col("text")).alias("words"), F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(folds)).alias("fold"),
@@ -90,14 +97,18 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str] = CATEGORIES,
     # The rows are few, and a fit passes over them hundreds of times: in one partition each pass is one task.
     rows = vocabulary.transform(rows).select("fold", "has", *labels, *weigh).coalesce(1).persist()
     models = []
+
+    def fitted(learner: LogisticRegression, part: DataFrame, i: int) -> LogisticRegressionModel | None:
+        return None if part.isEmpty() else learner.fit(_inputs(part, categories, i))
+
     for i, label in enumerate(labels):
         learner = LogisticRegression(featuresCol="features", labelCol=label, weightCol=f"weight_{label}",
                                      regParam=1e-3, elasticNetParam=0.9, maxIter=50)
-        models.append(learner.fit(_inputs(rows, categories, i)))
+        models.append(fitted(learner, rows, i))
         if i + 1 < len(labels):
             parts = []
             for fold in range(folds):
-                model = learner.fit(_inputs(rows.filter(F.col("fold") != fold), categories, i))
+                model = fitted(learner, rows.filter(F.col("fold") != fold), i)
                 parts.append(_with_probability(rows.filter(F.col("fold") == fold), model, categories, i))
             rows = reduce(DataFrame.unionByName, parts).coalesce(1).persist()
     held.unpersist()

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from souk.llm.texts import read
 from souk.llm.toxicity import fit_chain, labelled_documents, toxicity_job
 
@@ -39,3 +40,12 @@ def test_held_out_documents(spark):
     # Some 300 toxic rows in four languages teach most of the words, not all.
     assert share[1] > 0.89 and share[0] < 0.01, share
     assert toxicity_job(spark, os.path.join(root, "sf0.001")).count() == 200
+
+
+@pytest.mark.parametrize("labels", [[], [(1, None, None)], [(1, 1, 0)]])
+def test_few_or_no_labels_reject_nothing(spark, tmp_path, labels):
+    spark.createDataFrame([(1, "some words"), (2, None), (3, "")], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert [r.rejected for r in toxicity_job(spark, str(tmp_path)).collect()] == [False] * 3
+    kept = corpus_pipeline.reject_toxic(spark, read(spark, str(tmp_path), "documents"), str(tmp_path))
+    assert kept.count() == 3
