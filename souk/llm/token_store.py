@@ -56,10 +56,10 @@ class WordIds(dict):
         for word in words:
             stem = word.rstrip(".,;:!?")
             parts[word] = (stem, word[len(stem):]) if stem.isalpha() and max(stem) < LATIN else (word, "")
-        stems = list({stem for word, (stem, _) in parts.items() if stem.isalpha() and max(stem) < LATIN} - self.keys())
+        stems = list({stem for stem, _ in parts.values() if stem not in self and stem.isalpha() and max(stem) < LATIN})
         for at in range(0, len(stems), TOGETHER):
             self._learn_letters(stems[at:at + TOGETHER])
-        new = list({p for pair in parts.values() for p in pair} - self.keys())
+        new = list({p for pair in parts.values() for p in pair if p not in self})
         for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self[part] = np.array(found.ids, "<u4").tobytes()
         for word, (stem, end) in parts.items():
@@ -78,7 +78,7 @@ class WordIds(dict):
             self.clear()
             self[""] = b""
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        self.learn(set().union(*split) - self.keys())
+        self.learn({word for word in set().union(*split) if word not in self})
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
