@@ -19,9 +19,14 @@ from souk.llm import decontamination, repeated_text, sentencepiece_codec, simhas
 from souk.llm.texts import read, tokenizer_file, unused
 from souk.session import build_session, shared_dir
 
+PASSAGE_BYTES = 256  # about 45 words of prose
+
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the classifier chain does not find toxic; it learns from the labelled ones."""
+    """Documents that the classifier chain does not find toxic; it learns from the labelled ones.
+
+    Without labels all documents stay. A null text is judged like an empty one.
+    """
     labelled = toxicity.labelled_documents(read(spark, folder, "documents"), read(spark, folder, "labels"))
     scored = toxicity.fit_chain(labelled).score(docs)
     return scored.filter(F.col("toxic") < toxicity.REJECTED_FROM).select("row.*")
@@ -45,21 +50,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without passages of 400 bytes or more that occur elsewhere too."""
+    """All documents, without passages of PASSAGE_BYTES or more that occur elsewhere too; null texts become empty."""
     text = F.col(unused(docs, "kept")[0]).cast("string")
-    found = repeated_text.without_repeats(docs, whole_characters=True)
+    found = repeated_text.without_repeats(docs, length=PASSAGE_BYTES, whole_characters=True)
     new = {"text": text, "n_chars": F.length(text).cast(dict(docs.dtypes).get("n_chars", "long"))}
     return found.select(*[(new[c] if c in new else F.col(c)).alias(c) for c in docs.columns])
 
 
 def reject_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents of whose words benchmark phrases cover less than a twentieth."""
+    """Documents of whose words benchmark phrases cover less than a twentieth; those without words, null texts too, stay."""
     found = decontamination.benchmark_hits(docs, read(spark, folder, "benchmark"))
     return found.filter(~decontamination.contaminated()).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """doc_id, token_ids and the decoded text of every document."""
+    """doc_id, token_ids and the decoded text of every document; a null text is encoded like an empty one."""
     return sentencepiece_codec.encode_documents(docs, tokenizer_file("piece_bpe_32k.model"))
 
 
