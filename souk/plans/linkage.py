@@ -1,7 +1,7 @@
 """Accounts of the same person whose names are spelled differently.
 
-Two accounts are compared if they have the same market and birth year and their names agree
-once at most one letter is left out of each. A candidate's probability comes from how often
+Two accounts are compared if they have the same market and birth year, or the same email, and
+their names agree once at most one letter is left out of each. A candidate's probability comes from how often
 such an agreement happens by chance: the same comparison between accounts of one market and
 the next, which are taken for different people, shows how many of the pairs found are none.
 """
@@ -52,7 +52,8 @@ def linked_accounts(accounts: DataFrame) -> DataFrame:
     markets = markets.select("market_id", F.coalesce(F.lead("market_id").over(ring), F.min("market_id").over(Window.partitionBy())).alias("next"))
     key = lambda market: F.xxhash64(market, F.coalesce("birth_year", F.lit(-1)), "spelling")
     spelled = rows.withColumn("known", F.col("birth_year").isNotNull()).withColumn("spelling", F.explode(spellings(F.col("name"))))
-    own = spelled.withColumn("key", key(F.col("market_id")))
+    by_email = F.when(F.col("email").isNotNull(), F.xxhash64("email", "spelling"))
+    own = spelled.withColumn("key", F.explode(F.array_compact(F.array(key(F.col("market_id")), by_email))))
     moved = spelled.join(F.broadcast(markets), "market_id").filter("next != market_id").withColumn("key", key(F.col("next")))
     found = _agreements(own, own).checkpoint()
     chance = _agreements(own, moved).groupBy("kind").agg(F.count("*").alias("by_chance"))
