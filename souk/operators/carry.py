@@ -43,14 +43,6 @@ def carry_last(df: DataFrame, key: str, t: str, tiebreak: Sequence[str], value:
                 .drop("__v", "__b", "__own", "__carry"))
 
 
-def carry_last_single_window(df: DataFrame, key: str, t: str, tiebreak: Sequence[str],
-                             value: Column, out: str) -> DataFrame:
-    """Same result with one window per key; the plain form for keys that are never hot."""
-    w = Window.partitionBy(key).orderBy(t, *tiebreak) \
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn(out, F.last(value, ignorenulls=True).over(w))
-
-
 def order_key(c: str | Column) -> Column:
     """A timestamp as microseconds, for use as the order column ``t``."""
     return F.unix_micros(F.col(c) if isinstance(c, str) else c)

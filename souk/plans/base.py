@@ -61,7 +61,3 @@ def purchase_lines(purchases: DataFrame, valid_only: bool = True) -> DataFrame:
 def product_dim(products: DataFrame) -> DataFrame:
     """product_id with its merchant and normalized top category."""
     return products.select("product_id", "merchant_id", top_category("category_path").alias("top"))
-
-
-def with_utc_day(df: DataFrame, ts: str, out: str = "day") -> DataFrame:
-    return df.withColumn(out, utc_date(ts))

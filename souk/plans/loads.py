@@ -38,11 +38,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file in one create call (atomic for a single small object)."""
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    """Write a small file under another name and rename it, so that it is never seen half written."""
+    fs, unfinished = _fs(spark, f"{path}.unfinished")
+    out = fs.create(unfinished, True)
     out.write(bytearray(text.encode()))
     out.close()
+    if not fs.rename(unfinished, _fs(spark, path)[1]):
+        raise OSError(f"could not write {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -177,6 +179,18 @@ def publish_version(spark: SparkSession, table: str, df: DataFrame, partition: s
     return name
 
 
+def empty_old_versions(spark: SparkSession, table: str, keep: int = 2) -> None:
+    """Write empty tables over all versions but the newest ``keep``, down to those that are empty already."""
+    newest = int((current_version(spark, table) or "v0")[1:])
+    for number in range(newest - keep, 0, -1):
+        old = f"{table}/v{number:06d}"
+        if exists(spark, f"{old}/_SUCCESS"):
+            rows = spark.read.parquet(old)
+            if rows.isEmpty():
+                break
+            spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(old)
+
+
 def replace_partitions(df: DataFrame, table: str, *columns: str) -> None:
     """Write ``df`` in folders by ``columns``, replacing those folders that it has rows for.
 
@@ -228,6 +242,7 @@ def event_files_compaction(spark: SparkSession, raw_root: str, table: str,
     if verify and (before.exceptAll(after).limit(1).count() or after.exceptAll(before).limit(1).count()):
         raise RuntimeError("compaction changed the table's rows")
     files = partition_files(spark, f"{table}/{version}", "event_date")
+    empty_old_versions(spark, table)  # the landed files stay until the next run, for readers that still use them
     counts = after.groupBy("event_date").agg(F.count("*").alias("n_rows"),
                                              F.countDistinct("event_id").alias("n_events"))
     fdf = spark.createDataFrame([(k, v[0]) for k, v in files.items()], "d string, files_after int")

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, BooleanType, DateType, MapType, StringType,
-                               StructType, TimestampType)
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType, TimestampType
 
 from souk.functions.columns import conform
 from souk.session import use_utc
@@ -23,45 +22,45 @@ def _as_text(c, dtype):
     return c.cast("string")
 
 
-def _short(c, dtype):
-    """A value of at most 12 bytes that stands for ``c`` where distinct values are counted."""
-    if isinstance(dtype, (StringType, ArrayType, StructType)):
-        return F.when(c.isNotNull(), F.struct(F.xxhash64(c), F.hash(c)))
-    return c
+def _nulls(value: Column, dtype: DataType) -> Column:
+    """Where a value holds nulls, in a form without any: hashes skip nulls, so [1, null] and [null, 1] look alike to them."""
+    if isinstance(dtype, ArrayType):
+        return F.coalesce(F.transform(value, lambda x: F.hash(_nulls(x, dtype.elementType))), F.array())
+    if isinstance(dtype, StructType):
+        return F.array(value.isNull().cast("int"), *[F.hash(_nulls(value[f.name], f.dataType)) for f in dtype.fields])
+    return value.isNull()
 
 
-def profile_table(df: DataFrame, name: str) -> DataFrame:
-    """One row per top-level column: rows, nulls, distinct values, min, max, empty strings.
+def distinct_counts(df: DataFrame) -> DataFrame:
+    """(column_name, n_distinct) for each column that has a value.
 
-    All columns of a table are profiled in a single aggregation pass. Distinct texts and
-    arrays are told apart by 96 bits of hashes, so long ones aren't shuffled.
+    Values are told apart by 96 bits of hashes. Each task first reduces a column to its
+    distinct hashes, and only these are shuffled.
     """
-    aggs = [F.count("*").alias("__rows")]
+    cells = []
     for f in df.schema.fields:
         c = F.col(f.name)
-        aggs.append(F.count(c).alias(f"{f.name}__nn"))
-        aggs.append(F.countDistinct(_short(c, f.dataType)).alias(f"{f.name}__nd"))
-        orderable = not isinstance(f.dataType, (ArrayType, MapType, StructType, BooleanType))
-        if orderable:
-            aggs.append(_as_text(F.min(c), f.dataType).alias(f"{f.name}__min"))
-            aggs.append(_as_text(F.max(c), f.dataType).alias(f"{f.name}__max"))
-        if isinstance(f.dataType, StringType):
-            aggs.append(F.count(F.when(F.trim(c) == "", 1)).alias(f"{f.name}__empty"))
-    wide = df.agg(*aggs)
-    rows = []
+        values = (c, _nulls(c, f.dataType)) if isinstance(f.dataType, (ArrayType, StructType)) else (c,)
+        cells.append(F.when(c.isNotNull(), F.struct(F.lit(f.name).alias("column_name"), F.xxhash64(*values).alias("a"), F.hash(*values).alias("b"))))
+    return df.select(F.inline(F.array_compact(F.array(*cells)))).distinct().groupBy("column_name").agg(F.count("*").alias("n_distinct"))
+
+
+def profile_table(df: DataFrame, name: str) -> DataFrame:
+    """One row per top-level column: rows, nulls, distinct values, min, max, empty strings."""
+    text = F.lit(None).cast("string")
+    aggs, rows = [F.count("*").alias("__rows")], []
     for f in df.schema.fields:
+        c = F.col(f.name)
         orderable = not isinstance(f.dataType, (ArrayType, MapType, StructType, BooleanType))
-        rows.append(F.struct(
-            F.lit(f.name).alias("column_name"),
-            (F.col("__rows") - F.col(f"{f.name}__nn")).alias("n_nulls"),
-            F.col(f"{f.name}__nd").alias("n_distinct"),
-            (F.col(f"{f.name}__min") if orderable else F.lit(None).cast("string")).alias("min_value"),
-            (F.col(f"{f.name}__max") if orderable else F.lit(None).cast("string")).alias("max_value"),
-            (F.col(f"{f.name}__empty") if isinstance(f.dataType, StringType)
-             else F.lit(None).cast("long")).alias("n_empty")))
-    long = wide.select(F.lit(name).alias("table_name"), F.col("__rows").alias("n_rows"),
-                       F.explode(F.array(*rows)).alias("p")).select("table_name", "n_rows", "p.*")
-    return conform(long, PROFILE_COLUMNS)
+        is_text = isinstance(f.dataType, StringType)
+        aggs.append(F.struct(
+            F.lit(f.name).alias("column_name"), (F.count("*") - F.count(c)).alias("n_nulls"),
+            (_as_text(F.min(c), f.dataType) if orderable else text).alias("min_value"),
+            (_as_text(F.max(c), f.dataType) if orderable else text).alias("max_value"),
+            (F.count(F.when(F.trim(c) == "", 1)) if is_text else F.lit(None).cast("long")).alias("n_empty")).alias(f.name))
+        rows.append(F.col(f.name))
+    long = df.agg(*aggs).select(F.lit(name).alias("table_name"), F.col("__rows").alias("n_rows"), F.inline(F.array(*rows)))
+    return conform(long.join(distinct_counts(df), "column_name", "left").na.fill(0, ["n_distinct"]), PROFILE_COLUMNS)
 
 
 def data_quality_profile(tables: dict[str, DataFrame]) -> DataFrame:

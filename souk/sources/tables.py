@@ -54,16 +54,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(table_path(root, name))
 
 
-def check_schema(df: DataFrame, name: str) -> DataFrame:
-    """Fail fast when ``df`` does not carry table ``name``'s declared columns and types."""
-    want = {f.name: f.dataType for f in schema_of(name).fields}
-    got = {f.name: f.dataType for f in df.schema.fields}
-    wrong = {c: (str(t), str(got.get(c))) for c, t in want.items() if got.get(c) != t}
-    if wrong:
-        raise ValueError(f"table {name} does not match its schema: {wrong}")
-    return df
-
-
 class Tables:
     """Lazy access to the raw tables under one root: ``Tables(spark, root).purchases``."""
 

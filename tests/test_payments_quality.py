@@ -32,3 +32,11 @@ def test_profile_counts_match_duckdb(spark, root):
     lines = got[(got.table_name == "purchases") & (got.column_name == "lines")].iloc[0]
     want = duckdb_frame(root, "SELECT count(DISTINCT lines) AS nd FROM purchases").iloc[0]
     assert lines.n_distinct == want.nd and lines.min_value is None
+
+
+def test_lists_that_hold_nulls_are_told_apart(spark):
+    lists = [[1], [1, None], [None, 1], [1, None], [], None, [None]]
+    lines = [[(1, None)], [(None, 1)], [None], [(None, None)], [(1, None)], [], None]
+    df = spark.createDataFrame(list(zip(lists, lines)), "a array<int>, b array<struct<x: int, y: int>>")
+    got = {r.column_name: (r.n_rows, r.n_nulls, r.n_distinct, r.min_value) for r in q.profile_table(df, "t").collect()}
+    assert got == {"a": (7, 1, 5, None), "b": (7, 1, 5, None)}

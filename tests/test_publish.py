@@ -3,11 +3,13 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from souk.plans import nightly, publish, sales, shoppers
 from souk.plans.loads import daily_merchant_revenue, read_daily_revenue, read_versioned, update_daily_revenue
-from souk.sources.tables import Tables
+from souk.plans.runs import add_run, gather_runs, last_rows, read_runs, whole_runs
+from souk.sources.tables import Tables, schema_of
 
 
 @pytest.fixture(scope="module")
@@ -34,21 +36,59 @@ def test_shoppers_in_two_loads_and_again(spark, tables, tmp_path):
     assert same(got, shoppers.apply_changes(tables.shoppers, tables.shopper_updates))
 
 
-def test_history_grows(spark, tables, tmp_path):
-    cut = tables.shopper_updates.agg(F.expr("percentile(unix_micros(changed_at), 0.5)")).first()[0]
-    before = tables.shopper_updates.filter(F.unix_micros("changed_at") < cut)
-    publish.load_shopper_history(spark, tables.shoppers, before, str(tmp_path / "h"))
-    got = publish.load_shopper_history(spark, tables.shoppers, tables.shopper_updates, str(tmp_path / "h"))
+def test_history_grows_in_order_of_arrival(spark, tables, tmp_path):
+    """Three loads of new changes only, some of them late, and a last one of all changes again."""
+    third = F.ntile(3).over(Window.orderBy("arrived"))
+    feed = tables.shopper_updates.coalesce(1).withColumn("arrived", F.monotonically_increasing_id()).withColumn("part", third).cache()
+    parts = [feed.filter(F.col("part") == i).drop("arrived", "part") for i in (1, 2, 3)]
+    for part in [*parts, tables.shopper_updates]:
+        got = publish.load_shopper_history(spark, tables.shoppers, part, str(tmp_path / "h"))
     assert same(got, shoppers.shopper_scd2_history(tables.shoppers, tables.shopper_updates))
+    stored = read_runs(spark, str(tmp_path / "h/versions")).groupBy("run").count().collect()
+    assert {r.run for r in stored} == {1, 2, 3} and any(r.corrects for r in read_runs(spark, str(tmp_path / "h/versions")).collect())
 
 
-def test_erased_shoppers_are_gone(spark, tables, tmp_path):
+def test_late_changes_correct_closed_versions(spark, tmp_path):
+    at = lambda day: dt.datetime(2026, 1, day, tzinfo=dt.timezone.utc)
+    base = spark.createDataFrame([(1, "a", "A", 1, at(1), None, True)], schema_of("shoppers"))
+    change = lambda number, day, name, op="update": (number, 1, op, at(day), name, name, 1, True)
+    feed = [change(1, 5, "b"), change(2, 9, "c"), change(3, 7, "late"), change(4, 11, None, "delete"), change(5, 2, "later"), change(6, 15, "back", "insert")]
+    frame = lambda rows: spark.createDataFrame(rows, schema_of("shopper_updates"))
+    for i, row in enumerate(feed):
+        got = publish.load_shopper_history(spark, base, frame([row]), str(tmp_path / "h"))
+        assert same(got, shoppers.shopper_scd2_history(base, frame(feed[:i + 1]))), row
+
+
+def test_many_runs_are_gathered(spark, tmp_path):
+    table, frame = str(tmp_path / "t"), lambda rows: spark.createDataFrame(rows, "id long, name string")
+    for i in range(4):
+        add_run(spark, table, frame([(i, "once"), (9, f"run {i}")]))
+    for _ in range(2):
+        gather_runs(spark, table, last_rows(read_runs(spark, table), "id"), runs=3)
+    assert {r.id: r.name for r in read_runs(spark, table).collect()} == {0: "once", 1: "once", 2: "once", 3: "once", 9: "run 3"}
+    assert spark.read.parquet(f"{table}/run=1").isEmpty() and whole_runs(spark, table) == [5]
+
+
+def test_a_small_change_writes_little(spark, tables, tmp_path):
+    path = str(tmp_path / "p")
+    publish.load_purchases(spark, tables.purchases, path)
+    later = tables.purchases.limit(3).withColumn("updated_at", F.col("updated_at") + F.expr("INTERVAL 90 DAYS"))
+    got = publish.load_purchases(spark, later, path)
+    assert spark.read.parquet(f"{path}/run=2").count() <= 3 and same(got, sales.purchases_current(tables.purchases.unionByName(later)))
+
+
+def test_erased_shoppers_are_gone_from_all_versions(spark, root, tables, tmp_path):
+    class Earlier(Tables):
+        """The same tables before the last deletes."""
+        shopper_updates = tables.shopper_updates.filter("op != 'delete' or shopper_id % 2 = 0")
+
+    publish.erase_shoppers(spark, Earlier(spark, root), str(tmp_path))
     audit = publish.erase_shoppers(spark, tables, str(tmp_path))
     gone = audit.select("shopper_id")
     assert audit.agg(F.sum("n_purchase_rows")).first()[0] > 0
     for name in ("shoppers", "purchases", "reviews"):
-        left = read_versioned(spark, f"{tmp_path}/{name}")
-        assert left.join(gone, "shopper_id", "left_semi").isEmpty()
+        for version in ("v000001", "v000002"):
+            assert spark.read.parquet(f"{tmp_path}/{name}/{version}").join(gone, "shopper_id", "left_semi").isEmpty()
     assert read_versioned(spark, f"{tmp_path}/purchases").count() == tables.purchases.count()
 
 
