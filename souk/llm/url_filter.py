@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.llm.texts import read
+from souk.session import shared_dir
 
 #: (host, path, verdict): holds for the host, its subdomains and all paths that start so.
 RULES = (
@@ -72,7 +73,8 @@ def host_reputation(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
     ``bad`` is 1, 0 or null for pages without a label. ``bad_rate`` is the posterior mean
     of the host's share of bad pages and ``lower`` its bound, ``z`` deviations below.
     """
-    counted = outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
+    shared_dir(outcomes.sparkSession)
+    counted = outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")).checkpoint()
     labels = F.split("host", r"\.")
     hosts = counted.withColumn("domain", F.array_join(F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), 2), ".")) \
                    .withColumn("suffix", F.element_at(labels, -1))
