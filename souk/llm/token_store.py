@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 from souk.llm.texts import read, slices, tokenizer_file
 from souk.session import shared_dir
 
-KEPT_WORDS = 400_000  # whose ids a task keeps
+KEPT_WORDS = 800_000  # whose ids a Python worker keeps, in some 180 MB
 TOGETHER = 500  # new words that are encoded as one text
 BLOCK_BYTES = 1 << 20  # compressed bytes after which a block ends
 BLOCKS = ("part int, block int, dictionary_hash string, tokens_before long, n_tokens long, first_id long, last_id long, "
