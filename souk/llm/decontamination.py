@@ -27,6 +27,7 @@ WORD_BYTES = np.array([b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <=
 SAMPLED = 16  # every so many positions are kept with the index
 AT_ONCE = 1 << 20  # bytes whose words are hashed at once
 PHRASE_BYTES = 16 << 20  # benchmark text that is broadcast and searched at once
+BENCHMARK_BYTES = 1 << 30  # a larger benchmark is refused: each task searches all of it
 
 PLACES = 4096
 _values = np.append(0, np.random.default_rng(7).integers(1, 1 << 63, 255, np.uint64)).astype(np.uint64)
@@ -212,9 +213,16 @@ def search_shard(texts: Sequence[str], phrases: Phrases) -> tuple[np.ndarray, li
 
 
 def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[str | None, str]]]:
-    """Items as strings with their texts, in blocks of about PHRASE_BYTES."""
+    """Items as strings with their texts, in blocks of about PHRASE_BYTES; one empty block if there are none."""
+    rows = benchmark.select(F.col(item).cast("string").alias("item"), F.col(text).cast("string").alias("text")).filter("text is not null")
+    total = rows.agg(F.sum(F.octet_length("text"))).first()[0]
+    if (total or 0) > BENCHMARK_BYTES:
+        raise ValueError(f"The benchmark holds {total} bytes of text, more than the {BENCHMARK_BYTES} that every task can search; "
+                         "search for parts of it one after the other")
+    if total is None:
+        yield []
     block, size = [], 0
-    for row in benchmark.select(F.col(item).cast("string"), F.col(text).cast("string")).filter(F.col(text).isNotNull()).toLocalIterator():
+    for row in rows.toLocalIterator():
         block.append(tuple(row))
         size += len(row[1])
         if size >= PHRASE_BYTES:
@@ -234,6 +242,7 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, text: str = "text
     A null text has no words, an item without words has no phrase, and hits of an item
     without an id count but name nothing. The benchmark is broadcast in blocks of
     PHRASE_BYTES; each further block is one more pass over the documents in the same task.
+    A benchmark of more than BENCHMARK_BYTES raises ValueError before anything is broadcast.
     """
     spark = documents.sparkSession
     found = documents.select(F.struct(*documents.columns).alias("row"), F.col(text).cast("string").alias("text"),
@@ -243,7 +252,7 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, text: str = "text
     for field in schema.fields:
         field.nullable = True
     span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
-    for block in _blocks(benchmark, item, item_text) if not benchmark.isEmpty() else [[]]:
+    for block in _blocks(benchmark, item, item_text):
         shared = spark.sparkContext.broadcast(block)
 
         def run(batches, shared=shared):

@@ -1,7 +1,7 @@
 """Judge URLs by stated rules, and all others by the reputation of their host.
 
 A host's share of bad pages is estimated from labelled pages by empirical Bayes: the
-suffix (``com``) is drawn towards the rate of all pages, the registered domain towards
+suffix (``com``, ``co.uk``) is drawn towards the rate of all pages, the registered domain towards
 its suffix, and the host towards its domain. Each level's pull is the strength of a
 beta-binomial prior fitted to the spread of rates on that level, so hosts with few
 labels follow their domain and hosts with many speak for themselves. A host is blocked
@@ -26,6 +26,8 @@ RULES = (
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 )
+#: Country suffixes of two labels, such as co.uk or com.au: sites are registered below them.
+COUNTRY_SUFFIX = r"(^|\.)(ac|co|com|edu|gov|net|org)\.[a-z]{2}$"
 _PARTS = r"^(?s:.*?)://([^/?#]*)([^?#]*)"
 
 
@@ -40,6 +42,16 @@ def path_of(url: str | Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _PARTS, 2), F.lit(""))
 
 
+def suffix_of(host: str) -> Column:
+    """The last label of a host, or the last two where sites are registered below those."""
+    return F.when(F.col(host).rlike(COUNTRY_SUFFIX), F.substring_index(host, ".", -2)).otherwise(F.substring_index(host, ".", -1))
+
+
+def registered_domain(host: str) -> Column:
+    """The suffix of a host and the label before it, if there is one."""
+    return F.when(F.col(host).rlike(COUNTRY_SUFFIX), F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
+
+
 def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str]]) -> Column:
     """(rule, verdict) of the longest rule that fits, or null."""
     found = F.lit(None).cast("struct<rule: string, verdict: string>")
@@ -75,9 +87,7 @@ def host_reputation(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
     """
     shared_dir(outcomes.sparkSession)
     counted = outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")).checkpoint()
-    labels = F.split("host", r"\.")
-    hosts = counted.withColumn("domain", F.array_join(F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), 2), ".")) \
-                   .withColumn("suffix", F.element_at(labels, -1))
+    hosts = counted.withColumn("suffix", suffix_of("host")).withColumn("domain", registered_domain("host"))
     total = hosts.agg(F.sum("n"), F.sum("bad")).first()
     overall = (total[1] + 0.5) / (total[0] + 1) if total[0] else 0.5
     rate = F.col("alpha") / (F.col("alpha") + F.col("beta"))

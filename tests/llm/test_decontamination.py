@@ -60,6 +60,17 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert [tuple(r)[1:] for r in benchmark_hits(docs, none).collect()] == [(2, [], [])]
     assert benchmark_hits(docs.limit(0), none).count() == 0
+    nothing = spark.createDataFrame([(1, None)], "item_id long, text string")
+    assert [tuple(r)[1:] for r in benchmark_hits(docs, nothing).collect()] == [(2, [], [])]
+
+
+def test_benchmark_beyond_its_bound_is_refused(spark, monkeypatch):
+    monkeypatch.setattr("souk.llm.decontamination.BENCHMARK_BYTES", 5)
+    docs = spark.createDataFrame([(1, "a b é")], "doc_id long, text string")
+    items = lambda *texts: spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    assert benchmark_hits(docs, items("a b", None)).first().items == ["0"]
+    with pytest.raises(ValueError, match="6 bytes"):
+        benchmark_hits(docs, items("a b", " é"))
 
 
 def test_index_finds_every_occurrence():

@@ -2,7 +2,7 @@
 
 import re
 
-from souk.llm.url_filter import RULES, host_reputation, judged_urls
+from souk.llm.url_filter import RULES, host_reputation, judged_urls, registered_domain, suffix_of
 
 
 def plain(url):
@@ -31,3 +31,13 @@ def test_hosts_with_few_labels_follow_their_domain(spark):
     assert found["spam.bad.org"].lower > 0.8 and found["new.bad.org"].bad_rate > 0.5 > found["new.good.org"].bad_rate
     assert found["one.good.org"].lower < 0.3 and found["one.good.org"].bad_rate < found["other.bad.org"].bad_rate
     assert host_reputation(spark.createDataFrame([], "host string, bad int")).count() == 0
+
+
+def test_sites_below_a_country_suffix_do_not_share_a_domain(spark):
+    want = {"a.b.co.uk": ("b.co.uk", "co.uk"), "b.co.uk": ("b.co.uk", "co.uk"), "co.uk": ("co.uk", "co.uk"), "x.shop.com.au": ("shop.com.au", "com.au"),
+            "a.b.org": ("b.org", "org"), "b.org": ("b.org", "org"), "disco.uk": ("disco.uk", "uk"), "localhost": ("localhost", "localhost"), "": ("", "")}
+    hosts = spark.createDataFrame([(h,) for h in want], "host string")
+    assert {r[0]: (r[1], r[2]) for r in hosts.select("host", registered_domain("host"), suffix_of("host")).collect()} == want
+    rows = [("spam.co.uk", 1)] * 60 + [("fine.co.uk", 0)] * 60 + [("new.spam.co.uk", None), ("new.fine.co.uk", None)]
+    found = {r.host: r.bad_rate for r in host_reputation(spark.createDataFrame(rows, "host string, bad int")).collect()}
+    assert found["new.spam.co.uk"] > 0.5 > found["new.fine.co.uk"]
