@@ -4,7 +4,9 @@ Pass one builds a quantile sketch per group (``percentile_approx``, mergeable,
 partially aggregated) and reads off a narrow value bracket around each target
 rank. Pass two counts the values below each bracket and keeps a value
 histogram of the values inside it. Only that small histogram is ranked with
-a window, so no task ever sorts a whole (possibly hot) group.
+a window, so no task ever sorts a whole (possibly hot) group. The brackets of up
+to BROADCAST_GROUPS groups are broadcast, so the values themselves are never
+shuffled; with more groups the values are shuffled by group.
 """
 
 from __future__ import annotations
@@ -14,7 +16,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from souk.session import shared_dir
+
 ACCURACY = 10_000  # sketch rank error is at most n / ACCURACY
+BROADCAST_GROUPS = 100_000
 
 
 def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str,
@@ -30,9 +35,11 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str,
     bounds: list[float] = []
     for q in percents:
         bounds += [max(0.0, q / 100 - eps), min(1.0, q / 100 + eps)]
+    shared_dir(df.sparkSession)
     sketch = vals.groupBy(*keys).agg(
         F.count("*").alias("n"),
-        F.percentile_approx("__v", bounds, ACCURACY).alias("__b"))
+        F.percentile_approx("__v", bounds, ACCURACY).alias("__b")).checkpoint()
+    small = F.broadcast if sketch.count() <= BROADCAST_GROUPS else lambda groups: groups
     targets = sketch.select(
         *keys, "n",
         F.explode(F.array(*[
@@ -45,7 +52,7 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str,
     targets = targets.withColumn("k", F.expr("(q * n + 99) div 100"))
 
     # Values inside each bracket, as a histogram, plus the count below the bracket.
-    joined = vals.join(targets, keys)
+    joined = vals.join(small(targets), keys)
     below = joined.groupBy(*keys, "q").agg(
         F.sum(F.when(F.col("__v") < F.col("lo"), 1).otherwise(0)).alias("below"))
     inside = (joined.filter((F.col("__v") >= F.col("lo")) & (F.col("__v") <= F.col("hi")))
@@ -60,7 +67,7 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str,
     # Safety net: a target whose bracket missed its rank is answered from the full
     # histogram of its group. The sketch's error bound makes this set empty.
     missed = targets.select(*keys, "q", "k").join(picked, keys + ["q"], "left_anti")
-    full = (vals.join(missed, keys).groupBy(*keys, "q", "k", "__v").agg(F.count("*").alias("c"))
+    full = (vals.join(small(missed), keys).groupBy(*keys, "q", "k", "__v").agg(F.count("*").alias("c"))
                 .withColumn("cum", F.sum("c").over(w))
                 .filter(F.col("cum") >= F.col("k"))
                 .groupBy(*keys, "q").agg(F.min("__v").alias("pv")))

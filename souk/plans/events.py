@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from souk.functions.columns import conform, norm_event_type, seconds_between, utc_date
 from souk.operators.carry import carry_last, order_key
 from souk.operators.dedup import first_per_key
+from souk.operators.joins import left_join_spread
 from souk.operators.percentiles import exact_percentiles
 from souk.operators.sessions import sessionize
 from souk.operators.sketches import heavy_hitters
@@ -343,6 +344,7 @@ def events_enriched(site_events: DataFrame, products: DataFrame, merchants: Data
 
     Joins on product_id meet the hot product; adaptive execution splits its
     oversized shuffle partition (skew join) instead of one task taking it all.
+    Events without a product, merchant or shopper are spread by event_id.
     Markets is a fixed 12-row table and is broadcast.
     """
     ev = clean_events(site_events)
@@ -350,10 +352,10 @@ def events_enriched(site_events: DataFrame, products: DataFrame, merchants: Data
     merch = merchants.select("merchant_id", F.trim("legal_name").alias("legal_name"))
     shop = shoppers.select("shopper_id", F.col("market_id").alias("shopper_market_id"))
     mk = F.broadcast(markets.select("market_id", "code", "tz_name"))
-    out = (ev.join(prods, "product_id", "left")
-             .join(merch, "merchant_id", "left")
-             .join(shop, "shopper_id", "left")
-             .join(mk, "market_id", "left")
+    out = left_join_spread(ev, prods, "product_id", "event_id")
+    out = left_join_spread(out, merch, "merchant_id", "event_id")
+    out = left_join_spread(out, shop, "shopper_id", "event_id")
+    out = (out.join(mk, "market_id", "left")
              .withColumn("local_time", F.from_utc_timestamp("event_time", F.col("tz_name"))
                          .cast("timestamp_ntz")))
     return conform(out, "event_id bigint, event_time timestamp, event_type string, "

@@ -72,3 +72,26 @@ def test_keyed_table_rewrites_only_touched_buckets(spark, folders, tmp_path):
     got = {r.id: r.name for r in su.read_latest(spark, table).collect()}
     assert got == {i: "old" for i in range(500) if i not in (7, 8)} | {7: "new"}
     assert len(list((tmp_path / "table" / "v=0").glob("bucket=*"))) <= 2
+
+
+def test_sliding_windows_rank_the_most_viewed_products(spark, folders):
+    feed, table, _, checkpoint = folders
+    times = [at(9, 5), at(9, 25), at(9, 55), at(10, 5)]
+    views = [(product, times[(product + i) % 4]) for product in range(1, 8) for i in range(min(product, 5))]
+    rows = [event(n, time, time, " Product_View") | {"product_id": product} for n, (product, time) in enumerate(views)]
+    rows += [rows[0], event(900, at(9), at(9), "product_view"), event(901, at(9), at(9), "add_to_cart") | {"product_id": 1}]
+    write_rows(spark, feed, "site_events", rows)
+    query = se.start_sliding_product_views(se.read_event_stream(spark, feed, files_per_batch=10), table, checkpoint)
+    query.processAllAvailable()
+    for hour in (14, 17):  # time passes, so that all windows close
+        write_rows(spark, feed, "site_events", [event(-hour, at(hour), at(hour), "unknown")])
+        query.processAllAvailable()
+    query.stop()
+    want = {}
+    for start in (at(8) + dt.timedelta(minutes=10 * i) for i in range(13)):
+        inside = [p for p, time in views if start <= time < start + dt.timedelta(hours=1)]
+        top = sorted(set(inside), key=lambda p: (-inside.count(p), p))[:5]
+        want |= {(start, rank): (p, inside.count(p)) for rank, p in enumerate(top, 1)}
+    got = se.read_batches(spark, table).selectExpr("unix_timestamp(window_start) AS start", "rank", "product_id", "views").collect()
+    assert {(dt.datetime.fromtimestamp(r.start, UTC), r["rank"]): (r.product_id, r.views) for r in got} == want
+    assert len(got) == len(want)
