@@ -105,11 +105,12 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int =
 
     Each document ends with ``end_id``; a null or empty text has that id alone. Null ids
     come first, and rows that share an id follow each other by a hash of their text. The
-    dictionary is trained on ``dictionary_documents`` documents, which bears on size only.
+    dictionary is trained on how ``dictionary_documents`` documents begin, which bears on size only.
     """
     spark = documents.sparkSession
     rows = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    samples = _encode(tokenizer, [r.text[:1 << 16] for r in rows.limit(dictionary_documents).toLocalIterator()], end_id)
+    beginnings = rows.limit(dictionary_documents).select(F.substring("text", 1, 1 << 16).alias("text"))
+    samples = _encode(tokenizer, [r.text for r in beginnings.toLocalIterator()], end_id)
     dictionary = train_dictionary(samples, dictionary_bytes)
     name = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(name, dictionary)], "dictionary_hash string, dictionary binary").coalesce(1).write.parquet(f"{path}/dictionary")
