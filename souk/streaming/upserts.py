@@ -11,7 +11,7 @@ failure writes the same version again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,12 +19,14 @@ from souk.functions.columns import goods_cents
 from souk.sources.tables import schema_of
 
 
-BUCKETS = 64
+BUCKETS = 64  # of a new table
+BUCKET_ROWS = 5_000_000  # a bucket's rows on average, beyond which a table gets four times as many buckets
 INITIAL = -1  # version of the rows that a table starts with, before any batch
+LISTED = "bucket int, version int, n_rows long, buckets int"
 
 
-def _bucket_versions(spark: SparkSession, table: str, before: int | None = None) -> dict[int, int]:
-    """Current version of each bucket, optionally as it was before batch ``before``."""
+def _current_buckets(spark: SparkSession, table: str, before: int | None = None) -> dict[int, Row]:
+    """What is listed for each current bucket, optionally as it was before batch ``before``."""
     path = spark._jvm.org.apache.hadoop.fs.Path(table)
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(path):
@@ -33,31 +35,36 @@ def _bucket_versions(spark: SparkSession, table: str, before: int | None = None)
     for v in sorted((int(n[8:]) for n in names if n.startswith("current=")), reverse=True):
         folder = f"{table}/current={v}"
         if (before is None or v < before) and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")):
-            return {r["bucket"]: r["version"] for r in spark.read.parquet(folder).collect()}
+            return {r.bucket: r for r in spark.read.schema(LISTED).parquet(folder).fillna({"n_rows": 0, "buckets": BUCKETS}).collect()}
     return {}
 
 
-def _read_buckets(spark: SparkSession, table: str, versions: dict[int, int]) -> DataFrame:
-    return spark.read.parquet(*[f"{table}/v={v}/bucket={b}" for b, v in sorted(versions.items())])
+def _read_buckets(spark: SparkSession, table: str, listed: dict[int, Row]) -> DataFrame:
+    return spark.read.parquet(*[f"{table}/v={r.version}/bucket={b}" for b, r in sorted(listed.items())])
 
 
 def read_latest(spark: SparkSession, table: str) -> DataFrame:
     """The rows of the table after the last whole batch."""
-    return _read_buckets(spark, table, _bucket_versions(spark, table)).filter(~F.col("deleted")).drop("deleted")
+    return _read_buckets(spark, table, _current_buckets(spark, table)).filter(~F.col("deleted")).drop("deleted")
 
 
 def merge_changes(changes: DataFrame, table: str, key: str, version: int) -> None:
     """Replace the keys in ``changes``, one row each; rows marked ``deleted`` stay as marks only.
 
-    Reads and writes nothing but the buckets that these keys fall into.
+    Reads and writes nothing but the buckets that these keys fall into. Only when the table
+    has outgrown its buckets does a batch write all of it, into four times as many.
     """
     spark = changes.sparkSession
-    bucket = F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+    current = _current_buckets(spark, table, before=version)
     changes = changes.persist()
     try:
-        touched = {r[0] for r in changes.select(bucket).distinct().collect()}  # BUCKETS numbers at most
-        current = _bucket_versions(spark, table, before=version)
-        old = {b: v for b, v in current.items() if b in touched}
+        before = number = max((r.buckets for r in current.values()), default=BUCKETS)
+        n_rows = sum(r.n_rows for r in current.values()) + changes.count()
+        while n_rows > number * BUCKET_ROWS:
+            number *= 4
+        bucket = F.pmod(F.xxhash64(key), F.lit(number)).cast("int")
+        touched = {r[0] for r in changes.select(bucket).distinct().collect()}  # ``number`` of them at most
+        old = {b: r for b, r in current.items() if b in touched or number > before}
         rows = changes
         if old:
             kept = _read_buckets(spark, table, old).join(changes.select(key), key, "left_anti")
@@ -66,10 +73,12 @@ def merge_changes(changes: DataFrame, table: str, key: str, version: int) -> Non
             .write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/v={version}")
     finally:
         changes.unpersist()
-    now = current | dict.fromkeys(touched, version)
+    now = [r for b, r in current.items() if b not in old]
+    if touched or old:
+        now += [(r["bucket"], version, r["count"], number)
+                for r in spark.read.parquet(f"{table}/v={version}").groupBy("bucket").count().collect()]
     if now:
-        spark.createDataFrame(list(now.items()), "bucket int, version int").coalesce(1) \
-             .write.mode("overwrite").parquet(f"{table}/current={version}")
+        spark.createDataFrame(now, LISTED).coalesce(1).write.mode("overwrite").parquet(f"{table}/current={version}")
 
 
 # ---------------------------------------------------------------- shopper upserts
@@ -94,7 +103,7 @@ def start_shopper_upsert(changes: DataFrame, shoppers: DataFrame, table: str,
     latest = (changes.groupBy("shopper_id").agg(F.max_by(image, order).alias("c"))
                      .select("shopper_id", "c.*"))
     spark = shoppers.sparkSession
-    if not _bucket_versions(spark, table):
+    if not _current_buckets(spark, table):
         merge_changes(shoppers.select("shopper_id", "email", "full_name", "market_id", "marketing_opt_in",
                                       F.lit(None).cast("timestamp").alias("last_change_at"),
                                       F.lit(False).alias("deleted")), table, "shopper_id", INITIAL)

@@ -95,3 +95,18 @@ def test_sliding_windows_rank_the_most_viewed_products(spark, folders):
     got = se.read_batches(spark, table).selectExpr("unix_timestamp(window_start) AS start", "rank", "product_id", "views").collect()
     assert {(dt.datetime.fromtimestamp(r.start, UTC), r["rank"]): (r.product_id, r.views) for r in got} == want
     assert len(got) == len(want)
+
+
+def test_keyed_table_gets_more_buckets_as_it_grows(spark, folders, tmp_path, monkeypatch):
+    monkeypatch.setattr(su, "BUCKETS", 2)
+    monkeypatch.setattr(su, "BUCKET_ROWS", 50)
+    table, columns = folders[1], "id long, name string, deleted boolean"
+    written = lambda v: len(list((tmp_path / "table" / f"v={v}").glob("bucket=*")))
+    su.merge_changes(spark.createDataFrame([(i, "a", False) for i in range(90)], columns), table, "id", su.INITIAL)
+    su.merge_changes(spark.createDataFrame([(i, "b", i == 5) for i in range(5, 105)], columns), table, "id", 0)
+    su.merge_changes(spark.createDataFrame([(1, "c", False)], columns), table, "id", 1)
+    su.merge_changes(spark.createDataFrame([], columns), table, "id", 2)
+    assert (written(su.INITIAL), written(0), written(1)) == (2, 8, 1)
+    want = {i: "a" for i in range(5)} | {i: "b" for i in range(6, 105)} | {1: "c"}
+    rows = su.read_latest(spark, table).collect()
+    assert {r.id: r.name for r in rows} == want and len(rows) == len(want)
