@@ -6,28 +6,33 @@ only separate the rest. Of what remains the shard gets an FM-index: the symbols
 each suffix in sorted order, kept in a wavelet tree. All phrases are searched backwards
 at once through its ranks, occurrences are located by walking to the nearest sampled
 suffix position, and the spans of words that they cover are merged.
+
+Every task searches for all phrases, so a benchmark is broadcast only up to a size. The
+phrases of a larger one are joined to the windows of the texts by their hashes.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from souk.llm.texts import read, slices
+from souk.session import shared_dir
 
 #: Lower-cased letters, digits and bytes of other scripts as they are, all others 0.
 WORD_BYTES = np.array([b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 0
                        for b in range(256)], np.uint8)
 SAMPLED = 16  # every so many positions are kept with the index
 AT_ONCE = 1 << 20  # bytes whose words are hashed at once
-PHRASE_BYTES = 16 << 20  # benchmark text that is broadcast and searched at once
-BENCHMARK_BYTES = 1 << 30  # a larger benchmark is refused: each task searches all of it
+BENCHMARK_BYTES = 16 << 20  # a larger benchmark is joined instead of broadcast
+ITEM_BYTES = 100  # what an item takes beside its text
+WORDS = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 PLACES = 4096
 _values = np.append(0, np.random.default_rng(7).integers(1, 1 << 63, 255, np.uint64)).astype(np.uint64)
@@ -53,6 +58,15 @@ def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return start, (hashes ^ hashes >> np.uint64(32)) * np.uint64(0xC2B2AE3D27D4EB4F)
 
 
+def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of every ``size`` consecutive words, given the words' hashes."""
+    n = max(0, len(hashes) - size + 1)
+    total = np.full(n, size, np.uint64)
+    for place in range(size):
+        total += hashes[place:place + n] * _powers[place + 1]
+    return (total ^ total >> np.uint64(32)) * np.uint64(0xC2B2AE3D27D4EB4F)
+
+
 class WaveletTree:
     """Ranks of symbols in a sequence, one array of bits a level, answered for many at once."""
 
@@ -111,12 +125,13 @@ class FmIndex:
         self.kept, self.position = kept, order[kept]
         self.place = np.cumsum(kept) - 1
 
-    def search(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(phrase, position) of every occurrence; ``phrases`` has one in each row."""
-        which = np.arange(len(phrases))
-        low, high = np.zeros(len(phrases), np.int64), np.full(len(phrases), len(self.kept))
+    def search(self, phrases: np.ndarray, rows: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """(phrase, position) of every occurrence; ``phrases`` has one in each row, or in each of ``rows``."""
+        rows = np.arange(len(phrases)) if rows is None else rows
+        which = np.arange(len(rows))
+        low, high = np.zeros(len(rows), np.int64), np.full(len(rows), len(self.kept))
         for column in range(phrases.shape[1] - 1, -1, -1):
-            symbol = phrases[which, column]
+            symbol = phrases[rows[which], column]
             low = self.smaller[symbol] + self.tree.rank(symbol, low)
             high = self.smaller[symbol] + self.tree.rank(symbol, high)
             some = low < high
@@ -137,24 +152,39 @@ class FmIndex:
 
 
 class Phrases:
-    """All windows of consecutive words of benchmark items, ready to be searched."""
+    """All windows of consecutive words of benchmark items, ready to be searched.
+
+    A phrase is kept as the place where it first stands in the items' words.
+    """
 
     def __init__(self, items: Sequence[tuple[str | None, str]], window: int):
-        hashed = [(item, word_hashes(text.encode())[1]) for item, text in items]
-        self.words = np.unique(np.concatenate([h for _, h in hashed] or [np.empty(0, np.uint64)]))
+        self.names = [item for item, _ in items]
+        hashed = [word_hashes(text.encode())[1] for _, text in items]
+        length = np.array([len(h) for h in hashed], np.int64)
+        hashes = np.concatenate([np.empty(0, np.uint64), *hashed])
+        self.words = np.unique(hashes)
+        self.text = np.searchsorted(self.words, hashes) + 1
         self.some = np.zeros(1 << 16, bool)
         self.some[self.words >> np.uint64(48)] = True
-        self.items: dict[int, list[list[str | None]]] = {}
-        self.windows: dict[int, np.ndarray] = {}
-        owners: dict[int, dict[tuple, set]] = defaultdict(lambda: defaultdict(set))
-        for item, hashes in hashed:
-            numbers = (np.searchsorted(self.words, hashes) + 1).tolist()
-            size = min(window, len(numbers))
-            for i in range(len(numbers) - size + 1 if size else 0):
-                owners[size][tuple(numbers[i:i + size])].add(item)
-        for size, found in owners.items():
-            self.windows[size] = np.array(list(found), np.int64)
-            self.items[size] = [list(x) for x in found.values()]
+        self.first: dict[int, np.ndarray] = {}
+        self.owners: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        begin, sizes = np.cumsum(length) - length, np.minimum(length, window)
+        for size in np.unique(sizes[sizes > 0]).tolist():
+            of = np.flatnonzero(sizes == size)
+            n = length[of] - size + 1
+            at = np.repeat(begin[of] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+            _, first, phrase = np.unique(window_hashes(hashes, size)[at], return_index=True, return_inverse=True)
+            self.first[size] = at[first]
+            pairs = np.unique(phrase * len(items) + np.repeat(of, n))
+            self.owners[size] = np.searchsorted(pairs, np.arange(len(first) + 1) * len(items)), pairs % len(items)
+
+    def search(self, index: FmIndex, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """(phrase, position) of every occurrence of phrases of ``size`` words."""
+        return index.search(sliding_window_view(self.text, size), self.first[size])
+
+    def items(self, size: int, phrase: int) -> set[str | None]:
+        ends, owner = self.owners[size]
+        return {self.names[i] for i in owner[ends[phrase]:ends[phrase + 1]].tolist()}
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
         """The number of each word, 0 for words in no phrase."""
@@ -184,12 +214,12 @@ def search_shard(texts: Sequence[str], phrases: Phrases) -> tuple[np.ndarray, li
         held, size = [], 0
     spans: list[list[tuple[int, int]]] = [[] for _ in texts]
     items: list[set] = [set() for _ in texts]
-    if not phrases.windows:
+    if not phrases.first:
         return counts, spans, items
     text = np.concatenate(numbers)
     edge = np.flatnonzero(np.diff(np.concatenate(([False], text != 0, [False])).astype(np.int8)))
     first, n = edge[::2], edge[1::2] - edge[::2]
-    first, n = first[n >= min(phrases.windows)], n[n >= min(phrases.windows)]
+    first, n = first[n >= min(phrases.first)], n[n >= min(phrases.first)]
     if not len(first):
         return counts, spans, items
     # Parts that can hold a phrase, with the 0 behind each, and where they came from.
@@ -197,14 +227,14 @@ def search_shard(texts: Sequence[str], phrases: Phrases) -> tuple[np.ndarray, li
     index = FmIndex(text[origin], len(phrases.words))
     begins = np.cumsum(counts + 1) - counts - 1  # of texts, each with its 0
     covered = np.zeros(len(text) + 1, np.int64)
-    for size, windows in phrases.windows.items():
-        which, at = index.search(windows)
+    for size in phrases.first:
+        which, at = phrases.search(index, size)
         at = origin[at]
         np.add.at(covered, at, 1)
         np.add.at(covered, at + size, -1)
         where = np.searchsorted(begins, at, "right") - 1
         for doc, phrase in np.unique(np.stack((where, which)), axis=1).T.tolist():
-            items[doc].update(phrases.items[size][phrase])
+            items[doc].update(phrases.items(size, phrase))
     edge = np.flatnonzero(np.diff(np.concatenate(([0], np.cumsum(covered) > 0))))
     where = np.searchsorted(begins, edge[::2], "right") - 1
     for doc, a, b in zip(where.tolist(), (edge[::2] - begins[where]).tolist(), (edge[1::2] - begins[where]).tolist()):
@@ -212,26 +242,6 @@ def search_shard(texts: Sequence[str], phrases: Phrases) -> tuple[np.ndarray, li
     return counts, spans, items
 
 
-def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[str | None, str]]]:
-    """Items as strings with their texts, in blocks of about PHRASE_BYTES; one empty block if there are none."""
-    rows = benchmark.select(F.col(item).cast("string").alias("item"), F.col(text).cast("string").alias("text")).filter("text is not null")
-    total = rows.agg(F.sum(F.octet_length("text"))).first()[0]
-    if (total or 0) > BENCHMARK_BYTES:
-        raise ValueError(f"The benchmark holds {total} bytes of text, more than the {BENCHMARK_BYTES} that every task can search; "
-                         "search for parts of it one after the other")
-    if total is None:
-        yield []
-    block, size = [], 0
-    for row in rows.toLocalIterator():
-        block.append(tuple(row))
-        size += len(row[1])
-        if size >= PHRASE_BYTES:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
-
-
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame, text: str = "text", window: int = 13,
                    item: str = "item_id", item_text: str = "text") -> DataFrame:
     """(row, n_words, spans, items) for each row of ``documents``; ``row`` holds all its columns.
@@ -240,45 +250,94 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, text: str = "text
     ``spans`` are the (start, end) ranges of words that occurrences cover, merged;
     ``items`` names the items with a phrase in the text, each once and sorted as strings.
     A null text has no words, an item without words has no phrase, and hits of an item
-    without an id count but name nothing. The benchmark is broadcast in blocks of
-    PHRASE_BYTES; each further block is one more pass over the documents in the same task.
-    A benchmark of more than BENCHMARK_BYTES raises ValueError before anything is broadcast.
+    without an id count but name nothing. A benchmark of up to BENCHMARK_BYTES is broadcast
+    and searched for in one pass without a shuffle; a larger one gives the same result
+    through a join.
     """
-    spark = documents.sparkSession
-    found = documents.select(F.struct(*documents.columns).alias("row"), F.col(text).cast("string").alias("text"),
-                             F.lit(0).cast("long").alias("n_words"), F.expr("array()").cast("array<struct<start: int, end: int>>").alias("spans"),
-                             F.expr("array()").cast("array<string>").alias("items"))
-    schema = StructType.fromJson(found.schema.jsonValue())
-    for field in schema.fields:
-        field.nullable = True
+    phrases = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).cast("string").alias("text")).filter("text != ''")
+    rows = documents.select(F.struct(*documents.columns).alias("row"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
+    size = phrases.agg(F.sum(F.octet_length("text") + F.coalesce(F.octet_length("item"), F.lit(0)) + ITEM_BYTES)).first()[0]
+    find = _searched if (size or 0) <= BENCHMARK_BYTES else _joined
+    return find(rows, phrases, window)
+
+
+def _searched(rows: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    """Hits from an FM-index per slice of texts; the whole ``benchmark`` is broadcast."""
+    shared = rows.sparkSession.sparkContext.broadcast([tuple(r) for r in benchmark.collect()])
+    schema = StructType([rows.schema["row"], *StructType.fromDDL(
+        "n_words long, spans array<struct<start: int, end: int>>, items array<string>").fields])
     span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
-    for block in _blocks(benchmark, item, item_text):
-        shared = spark.sparkContext.broadcast(block)
-
-        def run(batches, shared=shared):
-            phrases = Phrases(shared.value, window)
-            for batch in batches:
-                for part in slices(batch, 1):
-                    counts, spans, items = search_shard([t or "" for t in part.column(1).to_pylist()], phrases)
-                    spans = [_merged([(s["start"], s["end"]) for s in old] + new) for old, new in zip(part.column(3).to_pylist(), spans)]
-                    items = [sorted(({*old} | new) - {None}) for old, new in zip(part.column(4).to_pylist(), items)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        phrases = Phrases(shared.value, window)
+        for batch in batches:
+            for part in slices(batch, 1):
+                counts, spans, items = search_shard(part.column(1).to_pylist(), phrases)
+                yield pa.RecordBatch.from_arrays([
+                    part.column(0), pa.array(counts),
+                    pa.array([[{"start": a, "end": b} for a, b in s] for s in spans], pa.list_(span)),
+                    pa.array([sorted(i - {None}) for i in items], pa.list_(pa.string()))], schema.names)
+
+    return rows.mapInArrow(run, schema)
+
+
+def _joined(rows: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    """The same hits from a join of hashed windows, for a ``benchmark`` of any size.
+
+    Texts are told apart by two hashes, so copies of a text count once. A bitmap of fixed
+    size keeps most windows that are in no item from being shuffled.
+    """
+    spark = rows.sparkSession
+    shared_dir(spark)
+
+    def of_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item, text in zip(batch.column(0), batch.column(1).to_pylist()):
+                hashes = word_hashes(text.encode())[1]
+                size = min(window, len(hashes))
+                found = window_hashes(hashes, size).view(np.int64) if size else np.empty(0, np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), size, np.int32)), pa.array(found),
+                                                  pa.repeat(item, len(found))], ["size", "phrase", "item"])
+
+    phrases = benchmark.mapInArrow(of_items, "size int, phrase long, item string").distinct().checkpoint()
+    sizes = [r[0] for r in phrases.select("size").distinct().collect()]  # at most ``window``
+    # One bit for each value of a hash's first 27 bits: at most 2^21 rows of 64 bits.
+    bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(phrase, 37) & 63 as int))")
+    table = phrases.groupBy(F.shiftrightunsigned("phrase", 43).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bitmap = np.zeros(1 << 21, np.uint64)
+    bitmap[table["at"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
+    shared = spark.sparkContext.broadcast(bitmap)
+
+    def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, one = shared.value, np.uint64(1)
+        for batch in batches:
+            for part in slices(batch, 2):
+                hashed = [word_hashes(t.encode())[1] for t in part.column(2).to_pylist()]
+                for size in sizes:
+                    found = [window_hashes(h, size) for h in hashed]
+                    start = np.concatenate([np.arange(len(f), dtype=np.int32) for f in found])
+                    text = np.repeat(np.arange(len(found)), [len(f) for f in found])
+                    found = np.concatenate(found)
+                    maybe = known[found >> np.uint64(43)] >> (found >> np.uint64(37) & np.uint64(63)) & one == one
+                    text = pa.array(text[maybe])
                     yield pa.RecordBatch.from_arrays([
-                        part.column(0), part.column(1), pa.array(counts),
-                        pa.array([[{"start": a, "end": b} for a, b in s] for s in spans], pa.list_(span)),
-                        pa.array(items, pa.list_(pa.string()))], schema.names)
-
-        found = found.mapInArrow(run, schema)
-    return found.drop("text")
-
-
-def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    out: list[tuple[int, int]] = []
-    for start, end in sorted(spans):
-        if out and start <= out[-1][1]:
-            out[-1] = out[-1][0], max(end, out[-1][1])
-        else:
-            out.append((start, end))
-    return out
+                        part.column(0).take(text), part.column(1).take(text), pa.array(start[maybe]),
+                        pa.array(np.full(len(text), size, np.int32)), pa.array(found[maybe].view(np.int64))], ["a", "b", "start", "size", "phrase"])
+
+    key, phrase = ["a", "b"], ["size", "phrase"]
+    hashes = [F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b")]
+    hits = rows.select(*hashes, "text").mapInArrow(of_texts, "a long, b long, start int, size int, phrase long") \
+               .join(phrases.select(*phrase).distinct(), phrase, "left_semi").distinct().checkpoint()
+    items = hits.select(*key, *phrase).distinct().join(phrases, phrase).groupBy(*key).agg(F.sort_array(F.collect_set("item")).alias("items"))
+    before = Window.partitionBy(*key).orderBy("start", "size")
+    end = F.col("start") + F.col("size")
+    apart = F.coalesce(F.col("start") > F.max(end).over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
+    spans = hits.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(before.rowsBetween(Window.unboundedPreceding, 0))) \
+                .groupBy(*key, "span").agg(F.min("start").alias("start"), F.max(end).alias("end")) \
+                .groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    found = rows.select("row", F.regexp_count("text", F.lit(WORDS)).cast("long").alias("n_words"), *hashes).join(spans.join(items, key), key, "left")
+    return found.select("row", "n_words", F.coalesce("spans", F.expr("cast(array() as array<struct<start: int, end: int>>)")).alias("spans"),
+                        F.coalesce("items", F.expr("cast(array() as array<string>)")).alias("items"))
 
 
 def hit_words():

@@ -44,10 +44,11 @@ def tables():
     return texts, items
 
 
-@pytest.mark.parametrize("window, at_once", [(13, 16 << 20), (3, 100)])
-def test_against_plain_search(spark, tables, monkeypatch, window, at_once):
+@pytest.mark.parametrize("broadcast_up_to", [16 << 20, 0])
+@pytest.mark.parametrize("window", [13, 3])
+def test_against_plain_search(spark, tables, monkeypatch, window, broadcast_up_to):
     texts, items = tables
-    monkeypatch.setattr("souk.llm.decontamination.PHRASE_BYTES", at_once)  # several blocks
+    monkeypatch.setattr("souk.llm.decontamination.BENCHMARK_BYTES", broadcast_up_to)
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, items string").repartition(3)
     found = benchmark_hits(docs, spark.createDataFrame(items, "item_id long, text string"), window=window)
     got = {r[0]: tuple(r)[1:] for r in found.select("row.doc_id", "n_words", hit_words(), "items", contaminated()).collect()}
@@ -64,13 +65,15 @@ def test_empty_tables(spark):
     assert [tuple(r)[1:] for r in benchmark_hits(docs, nothing).collect()] == [(2, [], [])]
 
 
-def test_benchmark_beyond_its_bound_is_refused(spark, monkeypatch):
-    monkeypatch.setattr("souk.llm.decontamination.BENCHMARK_BYTES", 5)
-    docs = spark.createDataFrame([(1, "a b é")], "doc_id long, text string")
-    items = lambda *texts: spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
-    assert benchmark_hits(docs, items("a b", None)).first().items == ["0"]
-    with pytest.raises(ValueError, match="6 bytes"):
-        benchmark_hits(docs, items("a b", " é"))
+def test_spans_and_copies_are_the_same_for_a_large_benchmark(spark, tables, monkeypatch):
+    texts, items = tables
+    docs = spark.createDataFrame([(i % 9, t) for i, t in enumerate(texts * 2)], "doc_id long, text string")
+    benchmark = spark.createDataFrame(items + items[:2], "item_id long, text string")
+    rows = lambda: sorted(map(str, benchmark_hits(docs, benchmark, window=5).collect()))
+    searched = rows()
+    monkeypatch.setattr("souk.llm.decontamination.BENCHMARK_BYTES", 0)
+    assert rows() == searched and len(searched) == 2 * len(texts)
+    assert benchmark_hits(docs.limit(0), benchmark).count() == 0
 
 
 def test_index_finds_every_occurrence():
