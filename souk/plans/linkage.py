@@ -28,7 +28,8 @@ def spellings(name: Column) -> Column:
 def _agreements(left: DataFrame, right: DataFrame) -> DataFrame:
     """Pairs of rows with the same key, each once, with ``kind``: how they agree."""
     a, b = left.select("key", F.struct("id", "name", "email", "known").alias("a")), right.select("key", F.struct("id", "name", "email").alias("b"))
-    pairs = a.join(b, "key").filter("a.id < b.id").select("a", "b").dropDuplicates(["a", "b"])
+    # Spellings are many times larger than the table they come from, so Spark must not take them for small enough to broadcast.
+    pairs = a.join(b.hint("merge"), "key").filter("a.id < b.id").select("a", "b").dropDuplicates(["a", "b"])
     letters = lambda n: F.array_sort(F.split(n, ""))
     slip = (F.when(F.col("a.name") == F.col("b.name"), "same")
              .when(F.length("a.name") != F.length("b.name"), "letter more")
