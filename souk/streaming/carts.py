@@ -2,92 +2,65 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from souk.streaming.events import known_stream
+from souk.streaming.upserts import merge_changes, read_before
 
-IDLE_MICROS = 3_600_000_000
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+VISIT_GAP = "1 hour 1 microsecond"  # a pause of exactly an hour is not idle
 ALERTS = "device_id string, idle_since timestamp, product_ids array<bigint>"
+CARTS = "device_id string, products array<bigint>, deleted boolean"
 
 
-class IdleCarts(StatefulProcessor):
-    """Follows the cart of each device.
-
-    Events wait in state until the watermark has passed them, as only then all earlier ones
-    are there; copies of a waiting event are dropped. A timer goes off when the first waiting
-    event is due or the cart's hour is over, so an alert needs no further event of the device.
-    State is dropped once a cart is empty and nothing waits.
-    """
+def _after(cart: Column, changes: Column) -> Column:
+    """The products in ``cart`` after ``changes``, in order of time."""
+    return F.aggregate(F.array_sort(changes), cart, lambda products, c: (
+        F.when(c["event_type"] == "purchase", F.array().cast("array<bigint>"))
+         .when(c["event_type"] == "add_to_cart", F.array_union(products, F.array(c["product_id"])))
+         .otherwise(F.array_remove(products, c["product_id"]))))
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.waiting = handle.getListState("waiting", "time bigint, event_id bigint, event_type string, product_id bigint")
-        self.cart = handle.getValueState("cart", "products array<bigint>, last_time bigint, added boolean")
 
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        known = {r[1] for r in self.waiting.get()}
-        new = {r.event_id: (r.time, r.event_id, r.event_type, r.product_id) for r in rows if r.event_id not in known}
-        if new:
-            self.waiting.appendList(list(new.values()))
-            self._wake_at(min(r[0] for r in new.values()))
-        return iter(())
+def alert_batch(visits: DataFrame, batch_id: int, sink: str, carts: str) -> None:
+    """Write the alerts of the visits that ended in one micro-batch, and keep what their carts hold.
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        passed = timerValues.getCurrentWatermarkInMs() * 1000
-        rows = sorted(tuple(r) for r in self.waiting.get())
-        due, later = [r for r in rows if r[0] <= passed], [r for r in rows if r[0] > passed]
-        products, last, added = self.cart.get() if self.cart.exists() else ([], 0, False)
-        products = set(products)
-        for time, _, event_type, product in [*due, (passed + 1, None, None, None)]:
-            if products and added and time - last > IDLE_MICROS:
-                yield Row(device_id=key[0], idle_since=last, product_ids=sorted(products))
-                added = False
-            if event_type is None:
-                break
-            if event_type == "purchase":
-                products = set()
-            elif event_type == "add_to_cart" and product is not None:
-                products.add(product)
-                added = True
-            elif event_type == "remove_from_cart":
-                products.discard(product)
-            last = time
-        if due:
-            self.waiting.put(later) if later else self.waiting.clear()
-        if products:
-            self.cart.update((sorted(products), last, added))
-        else:
-            self.cart.clear()
-        wake = [r[0] for r in later[:1]] + ([last + IDLE_MICROS] if products and added else [])
-        if wake:
-            self._wake_at(min(wake))
-
-    def _wake_at(self, micros: int) -> None:
-        """Set a timer for when the watermark reaches ``micros``."""
-        self.handle.registerTimer(-(-micros // 1000))
+    ``carts`` has the products left in each device's cart by earlier batches. A batch replayed
+    after a failure reads them as they were before it and writes the same files again.
+    """
+    spark = visits.sparkSession
+    ended = visits.groupBy("device_id").agg(F.array_sort(F.collect_list(F.struct("idle_since", "changes"))).alias("visits"))
+    before = read_before(spark, carts, batch_id, CARTS).select("device_id", "products")
+    start = F.array(F.coalesce("products", F.array().cast("array<bigint>")))
+    # The cart before the first visit, then after each one.
+    held = F.aggregate("visits", start, lambda held, v: F.concat(held, F.array(_after(F.element_at(held, -1), v["changes"]))))
+    followed = ended.join(before, "device_id", "left").select("device_id", "visits", held.alias("held")).persist()
+    try:
+        ends = F.arrays_zip(F.col("visits"), F.slice("held", 2, F.size("visits")).alias("left"))
+        added = F.exists("v.visits.changes", lambda c: c["event_type"] == "add_to_cart")
+        alerts = followed.select("device_id", F.explode(ends).alias("v")).filter((F.size("v.left") > 0) & added)
+        alerts.select("device_id", "v.visits.idle_since", F.array_sort("v.left").alias("product_ids")) \
+              .write.mode("overwrite").parquet(f"{sink}/batch={batch_id}.parquet")
+        left = followed.select("device_id", F.element_at("held", -1).alias("products"))
+        merge_changes(left.withColumn("deleted", F.size("products") == 0), carts, "device_id", batch_id)
+    finally:
+        followed.unpersist()
 
 
 def start_idle_cart_alerts(raw: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     """Append one row for each cart whose device was silent for over an hour after its last event.
 
     A cart holds the products added and not removed since the last purchase. A device gets no
-    second alert until it has added another product.
+    second alert until it has added another product. A visit ends once the watermark is an hour
+    past its last event, so an alert needs no further event of the device. Only visits that
+    added products can leave a cart to alert for: any other cart was reported before.
     """
-    spark = raw.sparkSession
-    events = known_stream(raw).select("device_id", "event_id", "event_type", "product_id", "event_time",
-                                      F.unix_micros("event_time").alias("time"))
-    alerts = events.groupBy("device_id").transformWithState(
-        IdleCarts(), "device_id string, idle_since bigint, product_ids array<bigint>", "Append", "EventTime")
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)  # the only store with timers; a query keeps the one it was started with
-    try:
-        return (alerts.withColumn("idle_since", F.timestamp_micros("idle_since")).writeStream.format("parquet").outputMode("append")
-                      .option("path", sink).option("checkpointLocation", checkpoint).start())
-    finally:
-        spark.conf.set(PROVIDER, before)
+    kind = F.col("event_type")
+    change = (kind == "purchase") | (kind.isin("add_to_cart", "remove_from_cart") & F.col("product_id").isNotNull())
+    visits = (known_stream(raw).groupBy(F.session_window("event_time", VISIT_GAP), "device_id")
+                               .agg(F.max("event_time").alias("idle_since"),
+                                    F.collect_list(F.when(change, F.struct("event_time", "event_id", "event_type", "product_id"))).alias("changes")))
+    carts = f"{checkpoint}__carts"
+    return (visits.filter(F.size("changes") > 0).select("device_id", "idle_since", "changes")
+                  .writeStream.outputMode("append").foreachBatch(lambda b, i: alert_batch(b, i, sink, carts))
+                  .option("checkpointLocation", checkpoint).start())

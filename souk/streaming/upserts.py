@@ -48,6 +48,13 @@ def read_latest(spark: SparkSession, table: str) -> DataFrame:
     return _read_buckets(spark, table, _current_buckets(spark, table)).filter(~F.col("deleted")).drop("deleted")
 
 
+def read_before(spark: SparkSession, table: str, version: int, columns: str) -> DataFrame:
+    """The rows of the table as they were before batch ``version``; none, with ``columns``, if it did not exist."""
+    listed = _current_buckets(spark, table, before=version)
+    rows = _read_buckets(spark, table, listed) if listed else spark.createDataFrame([], columns)
+    return rows.filter(~F.col("deleted")).drop("deleted")
+
+
 def merge_changes(changes: DataFrame, table: str, key: str, version: int) -> None:
     """Replace the keys in ``changes``, one row each; rows marked ``deleted`` stay as marks only.
 

@@ -2,7 +2,7 @@
 
 from souk.session import use_utc
 from souk.streaming import events as se
-from souk.streaming.carts import start_idle_cart_alerts
+from souk.streaming.carts import alert_batch, start_idle_cart_alerts
 from tests.test_streaming import at, write_rows
 
 
@@ -36,3 +36,18 @@ def test_alerts_come_once_and_survive_a_restart(spark, tmp_path):
     got = sorted((r.device_id, r.idle_since.hour, r.idle_since.minute, r.product_ids) for r in spark.read.parquet(sink).collect())
     assert got == [("left", 10, 20, [7]), ("left", 15, 10, [4, 7])]
     assert found[3] == 1  # as soon as its hour is over
+
+
+def test_a_replayed_batch_finds_the_carts_as_they_were(spark, tmp_path):
+    use_utc(spark)
+    sink, carts = str(tmp_path / "alerts"), str(tmp_path / "carts")
+    columns = "device_id string, idle_since timestamp, changes array<struct<event_time timestamp, event_id long, event_type string, product_id long>>"
+    visit = lambda *changes: ("a", changes[-1][0], list(changes))
+    batches = [
+        [visit((at(9), 1, "add_to_cart", 5)), visit((at(12), 2, "add_to_cart", 3), (at(12), 3, "remove_from_cart", 3))],
+        [visit((at(15), 4, "remove_from_cart", 5), (at(15), 5, "add_to_cart", 8))],
+    ]
+    for number in (0, 1, 1):
+        alert_batch(spark.createDataFrame(batches[number], columns), number, sink, carts)
+    got = sorted((r.idle_since.hour, r.product_ids) for r in spark.read.parquet(sink).collect())
+    assert got == [(9, [5]), (12, [5]), (15, [8])]
