@@ -15,13 +15,21 @@ CARTS = "device_id string, products array<bigint>, deleted boolean"
 
 
 def _after(cart: Column, changes: Column) -> Column:
-    """The products in ``cart`` after ``changes``, in order of time."""
-    return F.aggregate(F.array_sort(changes), cart, lambda products, c: (
+    """The products in ``cart`` after ``changes``, which are in order of time."""
+    return F.aggregate(changes, cart, lambda products, c: (
         F.when(c["event_type"] == "purchase", F.array().cast("array<bigint>"))
          .when(c["event_type"] == "add_to_cart", F.array_union(products, F.array(c["product_id"])))
          .otherwise(F.array_remove(products, c["product_id"]))))
 
 
+def _first_received(changes: Column) -> Column:
+    """The changes in order of time, only the first received copy of each, without those that name no product."""
+    ordered = F.array_sort(changes)
+    copied = lambda c, i: (i > 0) & (F.get(ordered, i - 1)["event_id"] == c["event_id"])
+    named = lambda c: (c["event_type"] == "purchase") | c["product_id"].isNotNull()
+    return F.filter(ordered, lambda c, i: ~F.coalesce(copied(c, i), F.lit(False)) & named(c))
+
+
 def alert_batch(visits: DataFrame, batch_id: int, sink: str, carts: str) -> None:
     """Write the alerts of the visits that ended in one micro-batch, and keep what their carts hold.
 
@@ -29,6 +37,7 @@ def alert_batch(visits: DataFrame, batch_id: int, sink: str, carts: str) -> None
     after a failure reads them as they were before it and writes the same files again.
     """
     spark = visits.sparkSession
+    visits = visits.withColumn("changes", _first_received(F.col("changes")))
     ended = visits.groupBy("device_id").agg(F.array_sort(F.collect_list(F.struct("idle_since", "changes"))).alias("visits"))
     before = read_before(spark, carts, batch_id, CARTS).select("device_id", "products")
     start = F.array(F.coalesce("products", F.array().cast("array<bigint>")))
@@ -55,11 +64,10 @@ def start_idle_cart_alerts(raw: DataFrame, sink: str, checkpoint: str) -> Stream
     past its last event, so an alert needs no further event of the device. Only visits that
     added products can leave a cart to alert for: any other cart was reported before.
     """
-    kind = F.col("event_type")
-    change = (kind == "purchase") | (kind.isin("add_to_cart", "remove_from_cart") & F.col("product_id").isNotNull())
+    change = F.col("event_type").isin("add_to_cart", "remove_from_cart", "purchase")
     visits = (known_stream(raw).groupBy(F.session_window("event_time", VISIT_GAP), "device_id")
                                .agg(F.max("event_time").alias("idle_since"),
-                                    F.collect_list(F.when(change, F.struct("event_time", "event_id", "event_type", "product_id"))).alias("changes")))
+                                    F.collect_list(F.when(change, F.struct("event_time", "event_id", "received_at", "event_type", "product_id"))).alias("changes")))
     carts = f"{checkpoint}__carts"
     return (visits.filter(F.size("changes") > 0).select("device_id", "idle_since", "changes")
                   .writeStream.outputMode("append").foreachBatch(lambda b, i: alert_batch(b, i, sink, carts))
