@@ -63,6 +63,23 @@ def test_ingest_stores_each_event_once_and_replays_a_batch(spark, folders):
     assert [r.event_id for r in se.read_batches(spark, late).collect()] == [3]
 
 
+def test_ingest_holds_no_rows_in_memory(spark, folders, monkeypatch):
+    def kept(*_):
+        raise AssertionError("rows of a micro-batch were kept in memory")
+
+    _, table, late, state = folders
+    first = frame(spark, "site_events", [event(1, at(9), at(9)), event(2, at(12), at(12))])
+    second = frame(spark, "site_events", [event(2, at(12), at(13)), event(3, at(9), at(13)), event(4, at(13), at(13), "unknown")])
+    for name in ("cache", "persist"):
+        monkeypatch.setattr(type(first), name, kept)
+    for number, batch in enumerate((first, second)):
+        se.ingest_batch(batch, number, table, late, state)
+    assert sorted(r.event_id for r in se.read_ingested_events(spark, table).collect()) == [1, 2, 3]
+    assert [(r.event_id, r.behind_seconds) for r in se.read_batches(spark, late).collect()] == [(3, 10800)]
+    bad = spark.read.parquet(f"{table}__quarantine").collect()
+    assert [(r.event_id, r.reason, r.behind_seconds) for r in bad] == [(4, "unknown event type", -3600)]
+
+
 def test_keyed_table_rewrites_only_touched_buckets(spark, folders, tmp_path):
     table = folders[1]
     columns = "id long, name string, deleted boolean"
