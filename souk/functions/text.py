@@ -16,10 +16,17 @@ from souk.functions.columns import col, norm_space
 
 
 @pandas_udf(StringType())
-def nfc(s: pd.Series) -> pd.Series:
+def _compose(s: pd.Series) -> pd.Series:
     return s.str.normalize("NFC")
 
 
+def nfc(c: str | Column) -> Column:
+    """Unicode form NFC. Characters before U+0300 keep their form, so texts of these alone do not go through Python."""
+    c = col(c)
+    other = c.rlike(r"[^\x{0}-\x{2FF}]")
+    return F.when(other, _compose(F.when(other, c))).otherwise(c)
+
+
 @pandas_udf(StringType())
 def nfkc(s: pd.Series) -> pd.Series:
     return s.str.normalize("NFKC")

@@ -3,7 +3,9 @@ import unicodedata
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
+from souk.functions import text
 from souk.plans import reviews as rv
 from souk.sources.tables import Tables
 from tests.compare import assert_matches, duckdb_frame
@@ -131,3 +133,13 @@ def test_term_stats_top_word(spark, root, raw):
         best = sorted(tf, key=lambda x: (-tf[x] * math.log(n / df[x]), x))[:20]
         have = list(got[got.lang == lang].sort_values("rank").word)
         assert have == best
+
+
+def test_only_texts_that_may_change_are_composed_in_python(spark, monkeypatch):
+    texts = ["plain", "café", "café", "’", "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, t string")
+    got = {r.id: r.n for r in rows.select("id", text.nfc("t").alias("n")).collect()}
+    assert got == {i: t and unicodedata.normalize("NFC", t) for i, t in enumerate(texts)}
+    monkeypatch.setattr(text, "_compose", F.pandas_udf(lambda s: s.map(lambda t: t and "composed"), "string"))
+    got = {r.id: r.n for r in rows.select("id", text.nfc("t").alias("n")).collect()}
+    assert got == {0: "plain", 1: "café", 2: "composed", 3: "composed", 4: "", 5: None}
